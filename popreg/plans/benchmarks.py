@@ -1 +1,86 @@
-"""Placeholder."""
+"""Jobs over the vector-addition benchmark: logs, run history and vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from popreg.operators import benchmarks as bench
+from popreg.sources import read_table
+from popreg.sources import timing_logs as logs
+
+
+def parse_timing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per timed run found in the raw console logs."""
+    parsed = logs.parse_timing_logs(read_table(spark, data_dir, "timing_logs").select("log_file", "content"))
+    return parsed.select("log_file", "line_no", "device", "vector_length", "printed_sum", "seconds")
+
+
+def log_cost_lines(log_table: DataFrame) -> DataFrame:
+    """Cost line per device from whole-text logs (log_file, written_at, content).
+
+    The last run per device and vector length wins (ordered by written_at,
+    then log_file, then line_no); each device is fitted on its own lengths.
+    """
+    runs = logs.parse_timing_logs(log_table.select("log_file", "written_at", "content"))
+    latest = bench.latest_runs(runs, group=("device", "vector_length"),
+                               order=("written_at", "log_file", "line_no"), keep=("seconds",), value="seconds")
+    return bench.cost_lines(latest, y="seconds")
+
+
+def benchmark_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost line per device from the raw timing logs table."""
+    return log_cost_lines(read_table(spark, data_dir, "timing_logs"))
+
+
+def cost_lines_from_log_folder(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Cost line per device from a folder of log files, read as whole texts."""
+    return log_cost_lines(logs.read_log_folder(spark, log_dir))
+
+
+def _runs(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "benchmark_runs")
+
+
+def latest_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest timing per host, device and vector length."""
+    return bench.latest_runs(_runs(spark, data_dir))
+
+
+def cost_line_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares cost line per device over the latest runs."""
+    return bench.cost_lines(bench.latest_runs(_runs(spark, data_dir)))
+
+
+def device_speedup_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU against GPU mean wall time per vector length."""
+    return bench.device_speedup(bench.latest_runs(_runs(spark, data_dir)))
+
+
+def suspect_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose printed checksum is missing or impossible."""
+    return bench.suspect_checksums(_runs(spark, data_dir))
+
+
+def add_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element-wise float sums of every accepted vector pair."""
+    return bench.add_vectors(read_table(spark, data_dir, "vector_pairs"))
+
+
+def vector_add_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, total and null count of every accepted pair's sum vector."""
+    return bench.vector_checksums(read_table(spark, data_dir, "vector_pairs"))
+
+
+def rejected_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector pairs that cannot be added, with the reason."""
+    return bench.rejected_pairs(read_table(spark, data_dir, "vector_pairs"))
+
+
+def timing_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: headers found, headers timed and headers whose time is missing."""
+    return logs.missing_times(read_table(spark, data_dir, "timing_logs").select("log_file", "content"))
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations",)]
+del F
