@@ -48,7 +48,7 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     ``log_file`` is the file name and ``written_at`` the file's modification
     time.  Each file is one row, read in parallel across files.
     """
-    df = spark.read.option("wholetext", "true").text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("log_file"),
         F.col("_metadata.file_modification_time").alias("written_at"),
