@@ -81,42 +81,59 @@ class NaiveBayesModel:
 
 def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
         smoothing: float = 1.0, train: str = "train") -> NaiveBayesModel:
-    """Fit on the rows of ``counts`` (feature, label, split, n) whose split is ``train``."""
+    """Fit on the rows of ``counts`` (feature, label, split, n) whose split is ``train``.
+
+    Three small driver round trips: the vocabulary size, the training
+    totals, and the k best classes by prior and by zero-count score.
+    """
     counts = counts.persist()
     features = index_values(counts, feature).persist()
     labels = index_values(counts, label).persist()
-    n_values = features.count()
-    n_slots = max(n_values - 1, 0)
+    last = features.orderBy(F.desc("idx")).select("idx").limit(1).collect()
+    n_slots = last[0]["idx"] if last else 0
+    d = n_slots * smoothing
 
     coded = (counts.filter(F.col("split") == train)
              .join(features.select(F.col("value").alias(feature), F.col("idx").alias("f_idx")), on=feature)
              .join(labels.select(F.col("value").alias(label), F.col("idx").alias("label_idx")), on=label)
              .withColumn("slot", F.when(F.col("f_idx") < n_slots, F.col("f_idx"))))
-
     per_class = coded.groupBy("label_idx").agg(
         F.sum("n").cast("bigint").alias("n_c"),
-        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c"))
-    totals = per_class.agg(F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes")).first()
+        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c")).persist()
+    totals = per_class.agg(
+        F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes"),
+        F.sum((F.col("n_c") + smoothing) / (F.col("t_c") + d)).alias("zero_mass"),
+        F.sum(F.col("n_c") + smoothing).alias("prior_mass")).first()
     n_train = int(totals["n_train"] or 0)
     n_classes = int(totals["n_classes"] or 0)
+    denom = float(n_train + n_classes * smoothing) or 1.0
 
-    prior = (F.col("n_c") + smoothing) / F.lit(n_train + n_classes * smoothing)
+    prior = (F.col("n_c") + smoothing) / F.lit(denom)
     classes = (per_class
                .join(labels.select(F.col("idx").alias("label_idx"), F.col("value").alias("label")), on="label_idx")
                .withColumn("prior", prior)
-               .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + n_slots * smoothing))
+               .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + d))
                .persist())
     cells = (coded.filter(F.col("slot").isNotNull())
              .groupBy("label_idx", "slot").agg(F.sum("n").cast("bigint").alias("n_cj"))
              .persist())
-    z0 = classes.agg(F.sum("zero_score")).first()[0] or 0.0
-    top_zero = [(r["zero_score"], r["label_idx"], r["label"]) for r in
-                classes.orderBy(F.desc("zero_score"), F.asc("label_idx")).limit(k).collect()]
-    top_prior = [(r["prior"], r["label_idx"], r["label"]) for r in
-                 classes.orderBy(F.desc("prior"), F.asc("label_idx")).limit(k).collect()]
-    prior_sum = classes.agg(F.sum("prior")).first()[0] or 0.0
+    best = (classes.orderBy(F.desc("zero_score"), F.asc("label_idx")).limit(k)
+            .select(F.lit("zero").alias("kind"), F.col("zero_score").alias("score"), "label_idx", "label")
+            .unionByName(classes.orderBy(F.desc("prior"), F.asc("label_idx")).limit(k)
+                         .select(F.lit("prior").alias("kind"), F.col("prior").alias("score"), "label_idx", "label"))
+            .collect())
+    top_zero = _best_of(best, "zero")
+    top_prior = _best_of(best, "prior")
+    z0 = float(totals["zero_mass"] or 0.0) * smoothing / denom
+    prior_sum = float(totals["prior_mass"] or 0.0) / denom
     return NaiveBayesModel(feature, label, features, labels, classes, cells, n_train, n_classes,
-                           n_slots, float(z0), top_zero, top_prior, float(prior_sum), k)
+                           n_slots, z0, top_zero, top_prior, prior_sum, k)
+
+
+def _best_of(rows, kind: str) -> list:
+    """(score, label_idx, label) of one kind, best score first, ties to the lower index."""
+    picked = [(r["score"], r["label_idx"], r["label"]) for r in rows if r["kind"] == kind]
+    return sorted(picked, key=lambda e: (-e[0], e[1]))
 
 
 def parameters(model: NaiveBayesModel) -> DataFrame:

@@ -4,8 +4,8 @@ The snapshot may hold exact repeats of a record (same uid, every column
 equal).  Every person-level question counts a uid once, so the first step of
 most jobs is :func:`distinct_persons` on the columns the job needs: Catalyst
 prunes the scan to those columns and the de-duplication shuffles only them,
-hash-partitioned on uid, which spreads evenly whatever the skew of other
-columns.
+hash-partitioned on all kept columns including the unique uid, which spreads
+evenly whatever the skew of the other columns.
 """
 
 from __future__ import annotations
@@ -19,11 +19,18 @@ from popreg.functions import birth, keys
 
 
 def distinct_persons(citizens: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per uid, keeping ``uid`` and the given columns."""
+    """One row per uid, keeping ``uid`` and the given columns.
+
+    Rows sharing a uid are exact copies, so a ``distinct`` over the pruned
+    projection yields one row per uid.  It plans as a hash aggregate keyed by
+    all kept columns (no aggregate buffers), which is cheaper than
+    ``dropDuplicates(["uid"])``: that keeps ``first()`` of every string
+    column and falls back to a sort-based aggregate.
+    """
     cols = ["uid"] + [c for c in (columns or []) if c != "uid"]
     if columns is None:
         cols = citizens.columns
-    return citizens.select(*cols).dropDuplicates(["uid"])
+    return citizens.select(*cols).distinct()
 
 
 def with_birth_fields(df: DataFrame, birth_date: str = "birth_date",
