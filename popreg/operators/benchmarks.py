@@ -52,8 +52,9 @@ def suspect_checksums(runs: DataFrame) -> DataFrame:
     reason = (F.when(s.isNull(), F.lit("missing"))
               .when(s < 0, F.lit("negative"))
               .when(s > F.col("vector_length") * (2 * MAX_ELEMENT), F.lit("too_large")))
+    # Rows sharing a run_id are exact copies: a distinct over the projection keeps one.
     return (runs.select("run_id", "host", "device", "vector_length", "printed_sum")
-            .dropDuplicates(["run_id"])
+            .distinct()
             .withColumn("reason", reason).filter(F.col("reason").isNotNull()))
 
 

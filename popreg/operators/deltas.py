@@ -14,9 +14,12 @@ its own output plus the same files gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from popreg.operators.ranking import exclusive_prefix
+
+from popreg.sources.deltas import classify_lines
 from popreg.sources.tables import CITIZEN_TEXT_COLUMNS
 
 _ORDER = ("extracted_at", "line_no", "file_name")
@@ -84,9 +87,13 @@ def new_registrations(snapshot: DataFrame, records: DataFrame, city: str = "reg_
     return new.groupBy(city).agg(F.count(F.lit(1)).alias("new_persons"))
 
 
-def file_summary(classified: DataFrame, snapshot_uids: DataFrame) -> DataFrame:
-    """Per delivery (file_name, delivered_at): lines, accepted, quarantined, updates, new persons."""
-    lines = classified.dropDuplicates(["file_name", "delivered_at", "line_no"])
+def file_summary(raw: DataFrame, snapshot_uids: DataFrame) -> DataFrame:
+    """Per delivery (file_name, delivered_at): lines, accepted, quarantined, updates, new persons.
+
+    Rows equal in (file_name, delivered_at, line_no) are exact copies, so a
+    distinct over the raw columns counts each line once before validation.
+    """
+    lines = classify_lines(raw.select("file_name", "delivered_at", "line_no", "line").distinct())
     uid = F.when(F.col("reason").isNull(), F.get(F.col("fields"), 0).cast("bigint"))
     tagged = lines.select("file_name", "delivered_at", "reason", uid.alias("uid"))
     known = snapshot_uids.select("uid").distinct().withColumn("known", F.lit(True))
@@ -101,25 +108,6 @@ def file_summary(classified: DataFrame, snapshot_uids: DataFrame) -> DataFrame:
     )
 
 
-def exclusive_prefix_min(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
-    """Minimum of ``value`` over all rows strictly before each row in ``order``.
-
-    A distributed scan: rows are range-partitioned by a global sort, each
-    partition takes its running minimum, and the minimum of all earlier
-    partitions (one small row per partition) is folded in.
-    """
-    tag = "__part"
-    s = df.orderBy(*order).withColumn(tag, F.spark_partition_id())
-    local = F.min(value).over(Window.partitionBy(tag).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    per_part = s.groupBy(tag).agg(F.min(value).alias("__pmin"))
-    # One row per partition of the sort: bounded by the partition count.
-    before = per_part.select(tag, F.min("__pmin").over(
-        Window.orderBy(tag).rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
-    return (s.withColumn("__local", local).join(F.broadcast(before), on=tag)
-            .withColumn(out, F.least(F.col("__local"), F.col("__before")))
-            .drop(tag, "__local", "__before"))
-
-
 def late_files(raw: DataFrame) -> DataFrame:
     """Files that arrived after a file with a later extract had already arrived.
 
@@ -130,7 +118,7 @@ def late_files(raw: DataFrame) -> DataFrame:
     files = raw.groupBy("file_name", "extracted_at").agg(
         F.min("delivered_at").alias("delivered_at"), F.count_distinct("line_no").alias("n_lines"))
     per_extract = files.groupBy("extracted_at").agg(F.min("delivered_at").alias("first_arrival"))
-    newer = exclusive_prefix_min(per_extract, [F.desc("extracted_at")], "first_arrival", "newer_arrival")
+    newer = exclusive_prefix(per_extract, [F.desc("extracted_at")], "first_arrival", "newer_arrival", "min")
     return (files.join(newer.select("extracted_at", "newer_arrival"), on="extracted_at")
             .filter(F.col("newer_arrival") < F.col("delivered_at"))
             .select("file_name", "extracted_at", "delivered_at",

@@ -41,6 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popreg.operators.ranking import dense_index, top_k_per_group
+from popreg.session import checkpoint_root
 
 
 def index_values(counts: DataFrame, value: str, weight: str = "n") -> DataFrame:
@@ -77,18 +78,25 @@ class NaiveBayesModel:
     top_prior: list       # [(prior, label_idx, label)] best first
     prior_sum: float
     k: int
+    ranked: DataFrame | None = None
 
 
 def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
         smoothing: float = 1.0, train: str = "train") -> NaiveBayesModel:
     """Fit on the rows of ``counts`` (feature, label, split, n) whose split is ``train``.
 
-    Three small driver round trips: the vocabulary size, the training
-    totals, and the k best classes by prior and by zero-count score.
+    The count cube and every model table are checkpointed to the shared
+    checkpoint folder as they are built: scoring plans then start from
+    small materialised tables instead of re-planning the person-level
+    lineage, and a lost executor never forces a refit.  Besides those
+    writes there are three small driver round trips: the vocabulary size,
+    the training totals, and the k best classes by prior and by zero-count
+    score.
     """
-    counts = counts.persist()
-    features = index_values(counts, feature).persist()
-    labels = index_values(counts, label).persist()
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
+    features = index_values(counts, feature).checkpoint()
+    labels = index_values(counts, label).checkpoint()
     last = features.orderBy(F.desc("idx")).select("idx").limit(1).collect()
     n_slots = last[0]["idx"] if last else 0
     d = n_slots * smoothing
@@ -99,7 +107,7 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
              .withColumn("slot", F.when(F.col("f_idx") < n_slots, F.col("f_idx"))))
     per_class = coded.groupBy("label_idx").agg(
         F.sum("n").cast("bigint").alias("n_c"),
-        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c")).persist()
+        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c")).checkpoint()
     totals = per_class.agg(
         F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes"),
         F.sum((F.col("n_c") + smoothing) / (F.col("t_c") + d)).alias("zero_mass"),
@@ -113,10 +121,10 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
                .join(labels.select(F.col("idx").alias("label_idx"), F.col("value").alias("label")), on="label_idx")
                .withColumn("prior", prior)
                .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + d))
-               .persist())
+               .checkpoint())
     cells = (coded.filter(F.col("slot").isNotNull())
              .groupBy("label_idx", "slot").agg(F.sum("n").cast("bigint").alias("n_cj"))
-             .persist())
+             .checkpoint())
     best = (classes.orderBy(F.desc("zero_score"), F.asc("label_idx")).limit(k)
             .select(F.lit("zero").alias("kind"), F.col("zero_score").alias("score"), "label_idx", "label")
             .unionByName(classes.orderBy(F.desc("prior"), F.asc("label_idx")).limit(k)
@@ -171,6 +179,13 @@ def _best_first(arr: Column) -> Column:
                         .when(a["label_idx"] > b["label_idx"], 1).otherwise(0))
 
 
+def rankings(model: NaiveBayesModel) -> DataFrame:
+    """:func:`value_rankings` of the model, computed once and checkpointed."""
+    if model.ranked is None:
+        model.ranked = value_rankings(model).checkpoint()
+    return model.ranked
+
+
 def _literal_list(entries: list) -> Column:
     if not entries:
         return F.array().cast("array<struct<score:double,label_idx:int,label:string>>")
@@ -217,26 +232,34 @@ def evaluate(model: NaiveBayesModel, counts: DataFrame, splits_and_ks: list[tupl
     """Hits of the true label within the top k, from aggregated (feature, label, split, n) counts.
 
     Returns (split, k, n, hits, accuracy).  A label never seen in training is
-    in no ranking, so it never hits.  Hits never decrease as k grows.
+    in no ranking, so it never hits.  Hits never decrease as k grows.  All
+    splits are scored by one join of the counts to the per-value rankings
+    and one aggregation grouped by split.
     """
-    ranks = value_rankings(model).select(F.col("value").alias(model.feature), "ranked")
+    ranks = rankings(model).select(F.col("value").alias(model.feature), "ranked")
     wanted = [s for s, _ in splits_and_ks]
+    all_k = sorted({k for _, ks in splits_and_ks for k in ks})
     scored = (counts.filter(F.col("split").isin(wanted))
               .join(ranks, on=model.feature, how="left")
               .withColumn("pos", F.array_position(
                   F.transform(F.coalesce(F.col("ranked"), F.array()), lambda e: e["label"]), F.col(model.label))))
-    out = None
-    for split, ks in splits_and_ks:
-        aggs = [F.sum("n").cast("bigint").alias("n")]
-        aggs += [F.sum(F.when((F.col("pos") >= 1) & (F.col("pos") <= k), F.col("n")).otherwise(0))
-                 .cast("bigint").alias(f"hits_{k}") for k in ks]
-        per = scored.filter(F.col("split") == split).agg(*aggs)
-        stacked = per.select(F.explode(F.array(*[
-            F.struct(F.lit(split).alias("split"), F.lit(k).alias("k"), F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-                     F.coalesce(F.col(f"hits_{k}"), F.lit(0)).cast("bigint").alias("hits")) for k in ks])).alias("r"))
-        part = stacked.select("r.*")
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("accuracy", F.try_divide(F.col("hits").cast("double"), F.col("n")))
+    aggs = [F.sum("n").cast("bigint").alias("n")]
+    aggs += [F.sum(F.when((F.col("pos") >= 1) & (F.col("pos") <= k), F.col("n")).otherwise(0))
+             .cast("bigint").alias(f"hits_{k}") for k in all_k]
+    per_split = scored.groupBy("split").agg(*aggs)
+    wanted_pairs = [(s, k) for s, ks in splits_and_ks for k in ks]
+    pairs = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(k).alias("k")) for s, k in wanted_pairs])
+    hits = F.create_map(*[x for k in all_k for x in (F.lit(k), F.col(f"hits_{k}"))])
+    stacked = (per_split.select("split", "n", hits.alias("hits"), F.explode(pairs).alias("p"))
+               .filter(F.col("p.s") == F.col("split"))
+               .select("split", F.col("p.k").alias("k"), "n", F.col("hits")[F.col("p.k")].alias("hits")))
+    # Splits without any row still report n = 0.
+    empty = [(s, k) for s, k in wanted_pairs]
+    frame = counts.sparkSession.createDataFrame(empty, "split string, k int")
+    return (frame.join(stacked, on=["split", "k"], how="left")
+            .select("split", "k", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                    F.coalesce(F.col("hits"), F.lit(0)).cast("bigint").alias("hits"))
+            .withColumn("accuracy", F.try_divide(F.col("hits").cast("double"), F.col("n"))))
 
 
 def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
@@ -246,9 +269,44 @@ def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     persons on the feature; adaptive execution splits a skewed value's
     partition on the person side when one value dominates.
     """
-    ranks = value_rankings(model).select(F.col("value").alias(model.feature), "ranked", "norm")
+    ranks = rankings(model).select(F.col("value").alias(model.feature), "ranked", "norm")
     return (rows.join(ranks, on=model.feature, how="left")
             .withColumn("prediction", F.col("ranked")[0]["label"])
             .withColumn("probability", F.try_divide(F.col("ranked")[0]["score"], F.col("norm")))
             .withColumn("top_classes", F.transform(F.col("ranked"), lambda e: e["label"]))
             .drop("ranked", "norm"))
+
+
+_SCALARS = ("feature", "label", "n_train", "n_classes", "n_slots", "z0", "prior_sum", "k")
+
+
+def save(model: NaiveBayesModel, path: str) -> None:
+    """Write the fitted model (vocabularies, class table, cells, scalars) under ``path``.
+
+    The folder is replaced; :func:`load` restores a model that scores
+    exactly as the saved one.
+    """
+    model.features.write.mode("overwrite").parquet(f"{path}/features")
+    model.labels.write.mode("overwrite").parquet(f"{path}/labels")
+    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
+    model.cells.write.mode("overwrite").parquet(f"{path}/cells")
+    spark = model.features.sparkSession
+    tops = [("zero", float(sc), int(i), name) for sc, i, name in model.top_zero]
+    tops += [("prior", float(sc), int(i), name) for sc, i, name in model.top_prior]
+    spark.createDataFrame(tops, "kind string, score double, label_idx int, label string") \
+        .write.mode("overwrite").parquet(f"{path}/best")
+    values = [str(getattr(model, a)) for a in _SCALARS]
+    spark.createDataFrame([tuple(values)], ", ".join(f"{a} string" for a in _SCALARS)) \
+        .write.mode("overwrite").parquet(f"{path}/params")
+
+
+def load(spark, path: str) -> NaiveBayesModel:
+    """Read a model written by :func:`save`."""
+    p = spark.read.parquet(f"{path}/params").first()
+    best = spark.read.parquet(f"{path}/best").collect()
+    return NaiveBayesModel(
+        p["feature"], p["label"],
+        spark.read.parquet(f"{path}/features"), spark.read.parquet(f"{path}/labels"),
+        spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/cells"),
+        int(p["n_train"]), int(p["n_classes"]), int(p["n_slots"]), float(p["z0"]),
+        _best_of(best, "zero"), _best_of(best, "prior"), float(p["prior_sum"]), int(p["k"]))

@@ -61,3 +61,26 @@ def dense_index(df: DataFrame, order: Sequence[Column], index_col: str = "idx")
             .join(F.broadcast(offsets), on=tag)
             .withColumn(index_col, (F.col("__offset") + F.col("__local")).cast("int"))
             .drop(tag, "__local", "__offset"))
+
+
+def exclusive_prefix(df: DataFrame, order: Sequence[Column], value: str, out: str, how: str = "min") -> DataFrame:
+    """Minimum or maximum of ``value`` over all rows strictly before each row in ``order``.
+
+    A distributed scan: rows are range-partitioned by a global sort, each
+    partition takes its running extreme, and the extreme of all earlier
+    partitions (one small row per partition) is folded in.  Rows tied in
+    ``order`` should be reduced to one row first when ties must not see
+    each other.
+    """
+    agg = F.min if how == "min" else F.max
+    fold = F.least if how == "min" else F.greatest
+    tag = "__part"
+    s = df.orderBy(*order).withColumn(tag, F.spark_partition_id())
+    local = agg(value).over(Window.partitionBy(tag).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    per_part = s.groupBy(tag).agg(agg(value).alias("__pext"))
+    # One row per partition of the sort: bounded by the partition count.
+    before = per_part.select(tag, agg("__pext").over(
+        Window.orderBy(tag).rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    return (s.withColumn("__local", local).join(F.broadcast(before), on=tag, how="left")
+            .withColumn(out, fold(F.col("__local"), F.col("__before")))
+            .drop(tag, "__local", "__before"))

@@ -94,8 +94,7 @@ def new_registrations_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: lines, accepted records, quarantined lines, updates, new persons."""
-    classified = src.classify_lines(_raw(spark, data_dir))
-    return ops.file_summary(classified, read_table(spark, data_dir, "citizens").select("uid"))
+    return ops.file_summary(_raw(spark, data_dir), read_table(spark, data_dir, "citizens").select("uid"))
 
 
 def late_delta_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def export_citizens(spark: SparkSession, snapshot_path: str, out_dir: str) -> Da
     share of persons over several writers and merge small cities, instead
     of one task per city.  The folder is replaced on a re-run.
     """
-    snapshot = spark.read.parquet(snapshot_path).select(*CITIZEN_COLUMNS).dropDuplicates(["uid"])
+    snapshot = spark.read.parquet(snapshot_path).select(*CITIZEN_COLUMNS).distinct()
     (snapshot.hint("rebalance", "reg_city")
      .write.mode("overwrite").partitionBy("reg_city").parquet(out_dir))
     back = spark.read.schema(snapshot.schema).parquet(out_dir)

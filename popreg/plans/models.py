@@ -111,7 +111,7 @@ def top_k_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """True city against predicted city over the test split."""
     _, counts, model = _city_model(spark, data_dir)
-    ranks = nb.value_rankings(model).select(F.col("value").alias("address_district"), "ranked")
+    ranks = nb.rankings(model).select(F.col("value").alias("address_district"), "ranked")
     test = counts.filter(F.col("split") == "test").join(ranks, on="address_district", how="left")
     return (test.withColumn("prediction", F.col("ranked")[0]["label"])
             .groupBy("address_city", "prediction").agg(F.sum("n").cast("bigint").alias("n")))

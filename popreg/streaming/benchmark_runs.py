@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from popreg.operators.ranking import exclusive_prefix
 from popreg.streaming.batches import read_batches, write_batch
 
 RUN_SCHEMA = T.StructType([
@@ -90,21 +91,21 @@ _FINAL_SCHEMA = T.StructType([
 def _running_max_before(rows: DataFrame, prior: object) -> DataFrame:
     """Add ``threshold``: the greatest started_at of rows logged strictly earlier.
 
-    Rows of a micro-batch are first reduced to one row per logged_at value;
-    the running maximum over those (an ordered window over one micro-batch's
-    distinct log times) is then joined back and combined with the maximum
-    carried over from earlier batches.
+    Rows of a micro-batch are first reduced to one row per logged_at value
+    (so rows logged at the same instant do not see each other); a
+    distributed exclusive prefix maximum over those is joined back and
+    combined with the maximum carried over from earlier batches.
     """
     per_time = rows.groupBy("logged_at").agg(F.max("started_at").alias("m"))
-    before = F.max("m").over(Window.orderBy("logged_at").rowsBetween(Window.unboundedPreceding, -1))
-    running = per_time.select("logged_at", before.alias("in_batch"))
+    running = exclusive_prefix(per_time, [F.asc("logged_at")], "m", "in_batch", "max").select("logged_at", "in_batch")
     carried = F.lit(prior).cast("timestamp") if prior is not None else F.lit(None).cast("timestamp")
     return (rows.join(running, on="logged_at")
             .withColumn("threshold", F.greatest(F.col("in_batch"), carried)).drop("in_batch"))
 
 
 def _window_stats(kept: DataFrame) -> DataFrame:
-    per_run = kept.dropDuplicates(["run_id"])
+    # Copies of a run are identical, so a distinct over the kept columns counts each run once.
+    per_run = kept.select("run_id", "device", "window_start", "real_s").distinct()
     return per_run.groupBy("window_start", "device").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("real_s").alias("mean_real_s"), F.max("real_s").alias("max_real_s"))
 
@@ -124,7 +125,7 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
     def process(batch: DataFrame, batch_id: int) -> None:
         progress = read_batches(spark, f"{work_dir}/progress", _PROGRESS_SCHEMA, before=batch_id)
         prior = progress.agg(F.max("max_started_at")).first()[0]
-        rows = batch.dropDuplicates(["run_id"]).persist()
+        rows = batch.distinct().persist()
         marked = _running_max_before(rows, prior)
         late = F.col("started_at") < F.col("threshold") - F.expr(f"INTERVAL {LATENESS}")
         marked = marked.withColumn("late", F.coalesce(late, F.lit(False))).persist()

@@ -59,7 +59,7 @@ class RegisterChangeStream:
 
     # -- tables ---------------------------------------------------------------------------
     def base(self) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS).dropDuplicates(["uid"])
+        return self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS).distinct()
 
     def changes(self, before: int | None = None) -> DataFrame:
         return read_batches(self.spark, f"{self.work_dir}/changes", CHANGE_SCHEMA, before)
@@ -97,7 +97,9 @@ class RegisterChangeStream:
         uids = winners.select("uid")
         earlier = (self.changes(before=batch_id).join(uids, on="uid", how="left_semi")
                    .select("uid", "address_city", *_KEY, F.lit(1).alias("is_change")))
-        base = (self.base().join(uids, on="uid", how="left_semi")
+        # Only the batch's uids are looked up in the snapshot, before de-duplication.
+        snapshot = self.spark.read.parquet(self.snapshot_path).select("uid", "address_city")
+        base = (snapshot.join(uids, on="uid", how="left_semi").distinct()
                 .select("uid", "address_city", *[F.lit(None).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in _KEY],
                         F.lit(0).alias("is_change")))
         current = (earlier.unionByName(base).groupBy("uid")

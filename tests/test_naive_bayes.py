@@ -103,3 +103,13 @@ def test_evaluation_counts_hits(spark, fitted):
     # The label never seen in training is never predicted.
     scored = nb.predict(model, rows.filter(F.col("split") == "test"))
     assert Counter(r["prediction"] for r in scored.collect())["only_test"] == 0
+
+
+def test_saved_model_scores_the_same(spark, fitted, tmp_path):
+    rows, counts, model = fitted
+    nb.save(model, str(tmp_path / "model"))
+    again = nb.load(spark, str(tmp_path / "model"))
+    spec = [("valid", [1]), ("test", [1, 2, 3])]
+    a = sorted(tuple(r) for r in nb.evaluate(model, counts, spec).collect())
+    b = sorted(tuple(r) for r in nb.evaluate(again, counts, spec).collect())
+    assert a == b
