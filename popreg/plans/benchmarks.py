@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from popreg.operators import benchmarks as bench
 from popreg.sources import read_table
@@ -80,7 +79,3 @@ def rejected_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: headers found, headers timed and headers whose time is missing."""
     return logs.missing_times(read_table(spark, data_dir, "timing_logs").select("log_file", "content"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations",)]
-del F

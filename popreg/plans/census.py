@@ -7,7 +7,6 @@ Each job prunes the snapshot to the columns it reads before de-duplicating.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from popreg.operators import demographics as demo
 from popreg.operators import geography, migration, persons as P, quality

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popreg.functions import keys
 from popreg.operators import demographics as demo
 from popreg.operators import naive_bayes as nb
 from popreg.operators import persons as P
 from popreg.operators import trend
+from popreg.session import fresh_work_dir
 from popreg.sources import read_table
 
 TOP_K = 5
@@ -37,22 +37,27 @@ def fit_model(spark: SparkSession, data_dir: str, feature: str, label: str, k: i
 _VALID_AND_TEST = [("valid", [1]), ("test", list(range(1, TOP_K + 1)))]
 
 
+def train_and_score(spark: SparkSession, data_dir: str, feature: str, label: str,
+                    spec: list[tuple[str, list[int]]], model_dir: str | None = None) -> DataFrame:
+    """Fit a classifier, keep it under ``model_dir`` for later scoring, and report its accuracies."""
+    _, counts, model = fit_model(spark, data_dir, feature, label, k=max(k for _, ks in spec for k in ks))
+    nb.save(model, model_dir or fresh_work_dir(spark, f"model-{feature}-{label}"))
+    return nb.evaluate(model, counts, spec)
+
+
 def city_from_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address city from address district: validation and test top-1..5 accuracy."""
-    _, counts, model = fit_model(spark, data_dir, "address_district", "address_city")
-    return nb.evaluate(model, counts, _VALID_AND_TEST)
+    return train_and_score(spark, data_dir, "address_district", "address_city", _VALID_AND_TEST)
 
 
 def gender_from_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender code from first name: validation and test accuracy."""
-    _, counts, model = fit_model(spark, data_dir, "first_name", "gender", k=1)
-    return nb.evaluate(model, counts, [("valid", [1]), ("test", [1])])
+    return train_and_score(spark, data_dir, "first_name", "gender", [("valid", [1]), ("test", [1])])
 
 
 def surname_from_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surname from registration city: validation and test top-1..5 accuracy."""
-    _, counts, model = fit_model(spark, data_dir, "reg_city", "last_name")
-    return nb.evaluate(model, counts, _VALID_AND_TEST)
+    return train_and_score(spark, data_dir, "reg_city", "last_name", _VALID_AND_TEST)
 
 
 def _city_model(spark, data_dir):
@@ -146,5 +151,3 @@ def birth_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.select("reg_city", F.col("n").alias("n_years"), "slope", "intercept")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-del keys

@@ -89,3 +89,17 @@ def test_vectors(spark):
     assert sums[5]["total"] == 16777216.0
     rejected = {r["pair_id"]: r["reason"] for r in bench.rejected_pairs(pairs).collect()}
     assert rejected == {2: "a_null", 3: "b_null", 4: "length_mismatch"}
+
+
+def test_export_reads_back_and_replaces(spark, tmp_path):
+    from popreg.sources.tables import table_path
+
+    src_path = table_path(scale_dir("odd"), "citizens")
+    out = str(tmp_path / "export")
+    first = {r["reg_city"]: r["rows_written"] for r in jobs.export_citizens(spark, src_path, out).collect()}
+    second = {r["reg_city"]: r["rows_written"] for r in jobs.export_citizens(spark, src_path, out).collect()}
+    assert first == second
+    original = spark.read.parquet(src_path).distinct()
+    back = spark.read.schema(original.schema).parquet(out).select(*original.columns)
+    assert back.count() == original.count() == sum(first.values())
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
