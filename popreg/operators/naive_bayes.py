@@ -81,22 +81,32 @@ class NaiveBayesModel:
     ranked: DataFrame | None = None
 
 
+def _materialise(df: DataFrame, model_dir: str | None, name: str) -> DataFrame:
+    """Cut the lineage of a model table: write it under ``model_dir`` or checkpoint it."""
+    if model_dir is None:
+        return df.checkpoint()
+    df.write.mode("overwrite").parquet(f"{model_dir}/{name}")
+    return df.sparkSession.read.parquet(f"{model_dir}/{name}")
+
+
 def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
-        smoothing: float = 1.0, train: str = "train") -> NaiveBayesModel:
+        smoothing: float = 1.0, train: str = "train", model_dir: str | None = None) -> NaiveBayesModel:
     """Fit on the rows of ``counts`` (feature, label, split, n) whose split is ``train``.
 
-    The count cube and every model table are checkpointed to the shared
-    checkpoint folder as they are built: scoring plans then start from
-    small materialised tables instead of re-planning the person-level
-    lineage, and a lost executor never forces a refit.  Besides those
+    The count cube and every model table are materialised as they are
+    built, under ``model_dir`` when given (the model is then saved as it is
+    fitted; :func:`save` adds the scalars) or else in the shared checkpoint
+    folder: scoring plans start from small materialised tables instead of
+    re-planning the person-level lineage, and a lost executor never forces
+    a refit.  Besides those
     writes there are three small driver round trips: the vocabulary size,
     the training totals, and the k best classes by prior and by zero-count
     score.
     """
     checkpoint_root(counts.sparkSession)
     counts = counts.checkpoint()
-    features = index_values(counts, feature).checkpoint()
-    labels = index_values(counts, label).checkpoint()
+    features = _materialise(index_values(counts, feature), model_dir, "features")
+    labels = _materialise(index_values(counts, label), model_dir, "labels")
     last = features.orderBy(F.desc("idx")).select("idx").limit(1).collect()
     n_slots = last[0]["idx"] if last else 0
     d = n_slots * smoothing
@@ -107,7 +117,8 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
              .withColumn("slot", F.when(F.col("f_idx") < n_slots, F.col("f_idx"))))
     per_class = coded.groupBy("label_idx").agg(
         F.sum("n").cast("bigint").alias("n_c"),
-        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c")).checkpoint()
+        F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c"))
+    per_class = _materialise(per_class, None, "per_class")
     totals = per_class.agg(
         F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes"),
         F.sum((F.col("n_c") + smoothing) / (F.col("t_c") + d)).alias("zero_mass"),
@@ -117,14 +128,13 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
     denom = float(n_train + n_classes * smoothing) or 1.0
 
     prior = (F.col("n_c") + smoothing) / F.lit(denom)
-    classes = (per_class
-               .join(labels.select(F.col("idx").alias("label_idx"), F.col("value").alias("label")), on="label_idx")
-               .withColumn("prior", prior)
-               .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + d))
-               .checkpoint())
-    cells = (coded.filter(F.col("slot").isNotNull())
-             .groupBy("label_idx", "slot").agg(F.sum("n").cast("bigint").alias("n_cj"))
-             .checkpoint())
+    classes = _materialise(
+        per_class.join(labels.select(F.col("idx").alias("label_idx"), F.col("value").alias("label")), on="label_idx")
+        .withColumn("prior", prior)
+        .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + d)), model_dir, "classes")
+    cells = _materialise(
+        coded.filter(F.col("slot").isNotNull())
+        .groupBy("label_idx", "slot").agg(F.sum("n").cast("bigint").alias("n_cj")), model_dir, "cells")
     best = (classes.orderBy(F.desc("zero_score"), F.asc("label_idx")).limit(k)
             .select(F.lit("zero").alias("kind"), F.col("zero_score").alias("score"), "label_idx", "label")
             .unionByName(classes.orderBy(F.desc("prior"), F.asc("label_idx")).limit(k)
@@ -280,16 +290,16 @@ def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
 _SCALARS = ("feature", "label", "n_train", "n_classes", "n_slots", "z0", "prior_sum", "k")
 
 
-def save(model: NaiveBayesModel, path: str) -> None:
+def save(model: NaiveBayesModel, path: str, tables: bool = True) -> None:
     """Write the fitted model (vocabularies, class table, cells, scalars) under ``path``.
 
-    The folder is replaced; :func:`load` restores a model that scores
-    exactly as the saved one.
+    With ``tables=False`` only the scalars are written, for a model fitted
+    with ``model_dir=path`` whose tables are already there.  :func:`load`
+    restores a model that scores exactly as the saved one.
     """
-    model.features.write.mode("overwrite").parquet(f"{path}/features")
-    model.labels.write.mode("overwrite").parquet(f"{path}/labels")
-    model.classes.write.mode("overwrite").parquet(f"{path}/classes")
-    model.cells.write.mode("overwrite").parquet(f"{path}/cells")
+    if tables:
+        for name in ("features", "labels", "classes", "cells"):
+            getattr(model, name).write.mode("overwrite").parquet(f"{path}/{name}")
     spark = model.features.sparkSession
     tops = [("zero", float(sc), int(i), name) for sc, i, name in model.top_zero]
     tops += [("prior", float(sc), int(i), name) for sc, i, name in model.top_prior]

@@ -28,10 +28,11 @@ def model_rows(spark: SparkSession, data_dir: str, feature: str, label: str) ->
     return P.split_rows(people).select("uid", feature, label, "split")
 
 
-def fit_model(spark: SparkSession, data_dir: str, feature: str, label: str, k: int = TOP_K):
+def fit_model(spark: SparkSession, data_dir: str, feature: str, label: str, k: int = TOP_K,
+              model_dir: str | None = None):
     rows = model_rows(spark, data_dir, feature, label)
     counts = nb.aggregate_rows(rows, feature, label)
-    return rows, counts, nb.fit(counts, feature, label, k)
+    return rows, counts, nb.fit(counts, feature, label, k, model_dir=model_dir)
 
 
 _VALID_AND_TEST = [("valid", [1]), ("test", list(range(1, TOP_K + 1)))]
@@ -40,8 +41,10 @@ _VALID_AND_TEST = [("valid", [1]), ("test", list(range(1, TOP_K + 1)))]
 def train_and_score(spark: SparkSession, data_dir: str, feature: str, label: str,
                     spec: list[tuple[str, list[int]]], model_dir: str | None = None) -> DataFrame:
     """Fit a classifier, keep it under ``model_dir`` for later scoring, and report its accuracies."""
-    _, counts, model = fit_model(spark, data_dir, feature, label, k=max(k for _, ks in spec for k in ks))
-    nb.save(model, model_dir or fresh_work_dir(spark, f"model-{feature}-{label}"))
+    model_dir = model_dir or fresh_work_dir(spark, f"model-{feature}-{label}")
+    _, counts, model = fit_model(spark, data_dir, feature, label, k=max(k for _, ks in spec for k in ks),
+                                 model_dir=model_dir)
+    nb.save(model, model_dir, tables=False)
     return nb.evaluate(model, counts, spec)
 
 

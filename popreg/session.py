@@ -9,6 +9,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster.  Shuffles start with many partitions and
+# adaptive execution coalesces them to about the advisory size, so the same
+# jobs fit executor memory from gigabytes to hundreds of terabytes; skewed
+# partitions of joins and of rebalanced writes are split; large streaming
+# state lives in RocksDB instead of the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` to a running session (runtime SQL settings only)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "popreg") -> SparkSession:
     """A session with the settings every job in this library assumes.
