@@ -95,3 +95,39 @@ def vector_checksums(pairs: DataFrame) -> DataFrame:
         total.alias("total"),
         F.size(F.filter(c, lambda x: x.isNull())).cast("bigint").alias("null_elements"),
     )
+
+
+def crossover(lines: DataFrame, a: str = "CPU", b: str = "GPU") -> DataFrame:
+    """Vector length where the cost lines of devices ``a`` and ``b`` cross.
+
+    With y = intercept + slope x per device, the lines meet at
+    x* = (intercept_b - intercept_a) / (slope_a - slope_b).  Returns one row:
+    crossover_length (null when the lines are parallel or a line is
+    missing) and faster_above, the device that is faster beyond it.
+    """
+    d = F.col("device")
+    both = lines.agg(
+        F.max(F.when(d == a, F.col("intercept"))).alias("ia"), F.max(F.when(d == a, F.col("slope_per_1e7"))).alias("sa"),
+        F.max(F.when(d == b, F.col("intercept"))).alias("ib"), F.max(F.when(d == b, F.col("slope_per_1e7"))).alias("sb"))
+    x = F.try_divide((F.col("ib") - F.col("ia")) * NS_PER_1E7, F.col("sa") - F.col("sb"))
+    faster = (F.when(F.col("sa") > F.col("sb"), F.lit(b)).when(F.col("sb") > F.col("sa"), F.lit(a)))
+    return both.select(F.when(F.col("sa") != F.col("sb"), x).alias("crossover_length"),
+                       faster.alias("faster_above"))
+
+
+def slow_outliers(latest_or_runs: DataFrame, factor: float = 2.0, accuracy: int = 10_000) -> DataFrame:
+    """Runs slower than ``factor`` times the median wall time of their device and length.
+
+    The medians come from a mergeable quantile sketch per (device,
+    vector_length), so a configuration with very many runs never gathers its
+    times in one task; runs are then matched to their medians by an
+    equi-join on the small per-configuration table.
+    """
+    runs = latest_or_runs.filter(F.col("real_s").isNotNull()).select(
+        "run_id", "host", "device", "vector_length", "real_s").distinct()
+    medians = runs.groupBy("device", "vector_length").agg(
+        F.percentile_approx("real_s", 0.5, accuracy).alias("median_s"))
+    return (runs.join(medians, on=["device", "vector_length"])
+            .filter(F.col("real_s") > F.col("median_s") * factor)
+            .select("run_id", "host", "device", "vector_length", "real_s", "median_s",
+                    (F.col("real_s") / F.col("median_s")).alias("ratio")))

@@ -79,3 +79,13 @@ def rejected_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file: headers found, headers timed and headers whose time is missing."""
     return logs.missing_times(read_table(spark, data_dir, "timing_logs").select("log_file", "content"))
+
+
+def device_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vector length beyond which the GPU's cost line beats the CPU's (or the reverse)."""
+    return bench.crossover(bench.cost_lines(bench.latest_runs(_runs(spark, data_dir))))
+
+
+def slow_outlier_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs taking more than twice the median wall time of their device and vector length."""
+    return bench.slow_outliers(_runs(spark, data_dir))

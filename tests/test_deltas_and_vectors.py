@@ -103,3 +103,22 @@ def test_export_reads_back_and_replaces(spark, tmp_path):
     back = spark.read.schema(original.schema).parquet(out).select(*original.columns)
     assert back.count() == original.count() == sum(first.values())
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_slow_outliers_against_exact_medians(spark):
+    import statistics
+
+    runs = [(i, "h", "CPU", 10, t) for i, t in enumerate([1.0, 1.1, 0.9, 1.05, 5.0, 1.0, None])]
+    runs += [(100 + i, "h", "GPU", 10, t) for i, t in enumerate([2.0, 2.2, 9.0])]
+    df = spark.createDataFrame(runs, "run_id long, host string, device string, vector_length long, real_s double")
+    got = {r["run_id"]: r for r in bench.slow_outliers(df).collect()}
+    cpu_med = statistics.median_low([t for *_, t in runs[:7] if t is not None])
+    assert set(got) == {4, 102}
+    assert got[4]["median_s"] == cpu_med
+
+
+def test_crossover_of_two_lines(spark):
+    lines = spark.createDataFrame([("CPU", 0.1, 0.5), ("GPU", 0.3, 0.4)],
+                                  "device string, intercept double, slope_per_1e7 double")
+    row = bench.crossover(lines).collect()[0]
+    assert abs(row["crossover_length"] - 2e7) < 1e-6 and row["faster_above"] == "GPU"
