@@ -9,7 +9,7 @@ rows x columns table is ever built, and no row is expanded per person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popreg.functions.stats import chi_square_upper_tail
@@ -22,10 +22,10 @@ def chi_square_independence(cells: DataFrame, a: str, b: str, weight: str = "n")
     ``a`` or ``b`` are categories of their own.
     """
     c = cells.select(F.col(a).alias("__a"), F.col(b).alias("__b"), F.col(weight).cast("double").alias("__o"))
-    rows = c.groupBy("__a").agg(F.sum("__o").alias("__r"))
-    cols = c.groupBy("__b").agg(F.sum("__o").alias("__c"))
-    joined = (c.join(rows, c["__a"].eqNullSafe(rows["__a"])).drop(rows["__a"])
-              .join(cols, c["__b"].eqNullSafe(cols["__b"])).drop(cols["__b"]))
+    # Marginals as windowed sums over the observed cells: the cells are read
+    # once, and a category (null included) is one window partition.
+    joined = (c.withColumn("__r", F.sum("__o").over(Window.partitionBy("__a")))
+              .withColumn("__c", F.sum("__o").over(Window.partitionBy("__b"))))
     totals = joined.agg(
         F.sum("__o").alias("n"),
         F.sum(F.col("__o") * F.col("__o") / (F.col("__r") * F.col("__c"))).alias("s"),

@@ -45,13 +45,25 @@ def restrict_to_top_cities(persons: DataFrame, top: DataFrame, city: str = "reg_
     return persons.join(small, on=city, how="inner")
 
 
-def ranked_in_top_cities(persons: DataFrame, top: DataFrame, key: str, k: int,
-                         city: str = "reg_city") -> DataFrame:
-    """The k commonest ``key`` values in each top city, null keys ranked last."""
-    members = restrict_to_top_cities(persons, top, city)
-    counts = count_by(members, [city, "city_rank", key])
-    ranked = top_k_per_group(counts, [city], by_count_then_key("n", key), k)
-    return ranked.select("city_rank", F.col(city).alias("city"), "rank", key, "n")
+def ranked_in_top_cities(persons: DataFrame, n: int, key: str, k: int, city: str = "reg_city") -> DataFrame:
+    """The k commonest ``key`` values in each of the n most populous cities, null keys ranked last.
+
+    One pass over the persons: counts per (city, key) give both each
+    city's population (a windowed sum) and its top k keys (a windowed rank),
+    so at most k rows per city remain; the n largest cities are then ranked
+    over those city-level rows (k per city), not over persons.
+    Columns: city_rank, city, rank, key, n.
+    """
+    counts = count_by(persons, [city, key])
+    per_city = Window.partitionBy(city)
+    ranked = (counts.withColumn("population", F.sum("n").over(per_city))
+              .withColumn("rank", F.row_number().over(per_city.orderBy(*by_count_then_key("n", key))))
+              .filter(F.col("rank") <= k))
+    # City-level rows only (at most k per city): a global ranking of cities.
+    city_order = Window.orderBy(F.desc("population"), F.asc_nulls_last(city))
+    return (ranked.withColumn("city_rank", F.dense_rank().over(city_order))
+            .filter(F.col("city_rank") <= n)
+            .select("city_rank", F.col(city).alias("city"), "rank", key, "n"))
 
 
 def letter_frequency(persons: DataFrame, columns: tuple[str, ...] = ("first_name", "last_name")) -> DataFrame:
@@ -202,18 +214,24 @@ def top_district_by_city(persons: DataFrame, city: str = "address_city",
 
 
 def surname_diversity_by_city(persons: DataFrame, city: str = "reg_city") -> DataFrame:
-    """Distinct surnames, the commonest surname and its share per city."""
+    """Distinct surnames, the commonest surname and its share per city.
+
+    Population, distinct surnames and the top surname are windows over the
+    same partitioning of the (city, surname) counts: one scan, one shuffle
+    after the counts, no join.
+    """
     counts = count_by(persons, [city, "last_name"])
-    named = counts.filter(F.col("last_name").isNotNull())
-    top = top_k_per_group(named, [city], by_count_then_key("n", "last_name"), 1)
-    per_city = counts.groupBy(city).agg(
-        F.sum("n").alias("population"),
-        F.count("last_name").alias("distinct_surnames"),
-    )
-    return (per_city.join(top.select(city, F.col("last_name").alias("top_surname"), F.col("n").alias("top_n")),
-                          on=city, how="left")
-            .select(city, "population", "distinct_surnames", "top_surname",
-                    (F.col("top_n") / F.col("population")).alias("top_share")))
+    w = Window.partitionBy(city)
+    top_first = w.orderBy(F.col("last_name").isNull(), F.desc("n"), F.asc("last_name"))
+    named = F.col("last_name").isNotNull()
+    return (counts.withColumns({
+        "population": F.sum("n").over(w),
+        "distinct_surnames": F.count("last_name").over(w),
+        "__pos": F.row_number().over(top_first),
+    }).filter(F.col("__pos") == 1)
+        .select(city, "population", "distinct_surnames",
+                F.when(named, F.col("last_name")).alias("top_surname"),
+                F.when(named, F.col("n") / F.col("population")).alias("top_share")))
 
 
 def shared_first_names(persons: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 The area table is a dimension keyed by exact city name.  Joins against it
 are plain equi-joins: adaptive execution broadcasts it at runtime when its
 measured size is under the broadcast threshold, and falls back to a
-shuffle join otherwise, so no size is assumed.  The only explicit broadcast
-is of the top-n city list, whose size is bounded by n.
+shuffle join otherwise, so no size is assumed.
 """
 
 from __future__ import annotations
@@ -28,7 +27,10 @@ def population_density(persons: DataFrame, areas: DataFrame, n: int = 10) -> Dat
     density; it never fails the job.
     """
     top = top_cities(persons, n)
-    joined = areas.select("city", "area_km2").join(F.broadcast(top), on="city", how="right")
+    # The preserved side of an outer join cannot be broadcast; the area
+    # table is the build side, broadcast by adaptive execution only when its
+    # measured size is under the threshold.
+    joined = top.join(areas.select("city", "area_km2"), on="city", how="left")
     return joined.select("city_rank", "city", "population", "area_km2",
                          _density().alias("density"))
 

@@ -44,13 +44,13 @@ def top_city_residents(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_surnames_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three commonest surnames in each of the ten most populous cities."""
     people = _persons(spark, data_dir, "reg_city", "last_name")
-    return demo.ranked_in_top_cities(people, demo.top_cities(people, 10), "last_name", 3)
+    return demo.ranked_in_top_cities(people, 10, "last_name", 3)
 
 
 def top_months_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two commonest birth-month tokens in each of the ten most populous cities."""
     people = _persons(spark, data_dir, "reg_city", "birth_date", with_age=True)
-    return demo.ranked_in_top_cities(people, demo.top_cities(people, 10), "birth_month", 2)
+    return demo.ranked_in_top_cities(people, 10, "birth_month", 2)
 
 
 def population_density(spark: SparkSession, data_dir: str) -> DataFrame:

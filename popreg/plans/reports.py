@@ -49,11 +49,10 @@ def census_questions(residents: DataFrame) -> DataFrame:
     cities, and the chi-square test of city against surname on those cells.
     """
     people = P.with_birth_fields(residents).persist()
-    top = demo.top_cities(people, 10)
     months = demo.birth_month_distribution(people, "gender", [demo.MALE, demo.FEMALE])
     old = demo.oldest_person(people, demo.MALE)
     ratio = demo.gender_ratio(people)
-    surnames_in_top = demo.ranked_in_top_cities(people, top, "last_name", 3)
+    surnames_in_top = demo.ranked_in_top_cities(people, 10, "last_name", 3)
     chi = chisquare.chi_square_independence(surnames_in_top, "city", "last_name")
     parts = [
         _rows(old, "oldest_man", F.concat_ws(" ", "first_name", "last_name"), F.col("birth_year")),
@@ -71,7 +70,7 @@ def census_questions(residents: DataFrame) -> DataFrame:
               grp=F.col("gender"), rank=F.col("rank")),
         _rows(demo.mean_age_by_city(people), "mean_age_by_city", F.col("reg_city"), F.col("mean_age")),
         _rows(demo.aging_cities(people), "aging_cities", F.col("reg_city"), F.col("is_aging").cast("int")),
-        _rows(demo.ranked_in_top_cities(people, top, "birth_month", 2), "top_months_by_city",
+        _rows(demo.ranked_in_top_cities(people, 10, "birth_month", 2), "top_months_by_city",
               F.col("birth_month"), F.col("n"), grp=F.col("city"), rank=F.col("rank")),
         _rows(surnames_in_top, "top_surnames_by_city", F.col("last_name"), F.col("n"), grp=F.col("city"),
               rank=F.col("rank")),

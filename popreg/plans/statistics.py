@@ -27,7 +27,7 @@ def surname_city_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     dependence.  Kept as the register's original question asked it.
     """
     people = P.distinct_persons(_citizens(spark, data_dir), ["reg_city", "last_name"])
-    cells = demo.ranked_in_top_cities(people, demo.top_cities(people, 10), "last_name", 3)
+    cells = demo.ranked_in_top_cities(people, 10, "last_name", 3)
     return chisquare.chi_square_independence(cells, "city", "last_name").select(
         "n", "statistic", "dof", "p_value")
 
