@@ -59,3 +59,24 @@ def migration_by_age_group(persons: DataFrame) -> DataFrame:
 def migration_flows(persons: DataFrame) -> DataFrame:
     """Persons per (reg_city, address_city) pair; a null city is a city of its own."""
     return count_by(persons, ["reg_city", "address_city"])
+
+
+def net_migration(persons: DataFrame) -> DataFrame:
+    """Per city: registered, resident, inflow, outflow and net migration.
+
+    Each person contributes one row to its registration city (outflow when it
+    lives elsewhere) and one to its address city (inflow when registered
+    elsewhere); a single grouped aggregate then adds them up, with no join.
+    Null cities are left out.
+    """
+    moved = _moved("reg_city", "address_city").cast("int")
+    sides = F.explode(F.array(
+        F.struct(F.col("reg_city").alias("city"), F.lit(1).alias("reg"), F.lit(0).alias("res"),
+                 F.lit(0).alias("inflow"), moved.alias("outflow")),
+        F.struct(F.col("address_city").alias("city"), F.lit(0).alias("reg"), F.lit(1).alias("res"),
+                 moved.alias("inflow"), F.lit(0).alias("outflow"))))
+    rows = persons.select(sides.alias("s")).select("s.*").filter(F.col("city").isNotNull())
+    return (rows.groupBy("city").agg(
+        F.sum("reg").cast("bigint").alias("registered"), F.sum("res").cast("bigint").alias("residents"),
+        F.sum("inflow").cast("bigint").alias("inflow"), F.sum("outflow").cast("bigint").alias("outflow"))
+        .withColumn("net", F.col("inflow") - F.col("outflow")))

@@ -246,3 +246,14 @@ def citizens_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def citizen_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """uids held by more than one snapshot row, with copy counts."""
     return quality.citizen_duplicates(_citizens(spark, data_dir))
+
+
+def net_migration_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered and resident plausible-age persons per city, with inflow, outflow and net migration."""
+    people = _persons(spark, data_dir, "reg_city", "address_city", plausible_only=True)
+    return migration.net_migration(people)
+
+
+def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses hold 1, 2, 3, ... persons, and how many persons live in them."""
+    return demo.household_sizes(_persons(spark, data_dir, *demo.HOUSEHOLD_KEY))
