@@ -27,9 +27,11 @@ def ingest_changes(spark: SparkSession, raw_path: str, out_dir: str) -> DataFram
     and reason.  Both are replaced on a re-run.  Returns the records table.
     """
     raw = spark.read.schema(src.RAW_DELTA_SCHEMA).parquet(raw_path)
-    recs, bad = src.parse_change_lines(raw)
-    recs.write.mode("overwrite").parquet(f"{out_dir}/records")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # Both outputs come from one parse of the lines, kept until both are written.
+    classified = src.classify_lines(raw).persist()
+    src.records(classified).write.mode("overwrite").parquet(f"{out_dir}/records")
+    src.quarantine(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    classified.unpersist()
     return spark.read.schema(src.RECORD_SCHEMA).parquet(f"{out_dir}/records")
 
 
