@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from popreg.plans import benchmarks, census, deltas, models, reference_sql, reference_sql_names
+from popreg.plans import benchmarks, census, deltas, models, reference_sql, reference_sql_names, statistics
 from tests.conftest import assert_same_rows, duck_for, scale_dir
 
-JOB_MODULES = (census, models, benchmarks, deltas)
+JOB_MODULES = (census, models, benchmarks, deltas, statistics)
 
 
 def job(name):
