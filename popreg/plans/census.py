@@ -7,6 +7,7 @@ Each job prunes the snapshot to the columns it reads before de-duplicating.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from popreg.operators import demographics as demo
 from popreg.operators import geography, migration, persons as P, quality
@@ -35,8 +36,13 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_city_residents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persons registered in one of the ten most populous cities, with the city's rank."""
-    people = _persons(spark, data_dir, "reg_city")
+    """Persons registered in one of the ten most populous cities, with the city's rank.
+
+    The register never leaves reg_city empty; stating it as a filter makes
+    the ranking branch and the joined branch the same plan, so adaptive
+    execution reuses one de-duplication shuffle for both.
+    """
+    people = _persons(spark, data_dir, "reg_city").filter(F.col("reg_city").isNotNull())
     top = demo.top_cities(people, 10)
     return demo.restrict_to_top_cities(people, top).select("uid", "reg_city", "city_rank")
 
