@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Replace the output of micro-batch ``batch_id`` under ``table_dir``."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
@@ -19,6 +22,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
+        df = df.select(*full.names)
     except AnalysisException:
         return spark.createDataFrame([], full)
     if before is not None:

@@ -76,6 +76,7 @@ LATENESS = "1 hour"
 _KEPT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("device", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("real_s", T.DoubleType()),
+    T.StructField("window_day", T.DateType()),
 ])
 _PROGRESS_SCHEMA = T.StructType([
     T.StructField("max_started_at", T.TimestampType()), T.StructField("rows", T.LongType()),
@@ -130,8 +131,10 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
         late = F.col("started_at") < F.col("threshold") - F.expr(f"INTERVAL {LATENESS}")
         marked = marked.withColumn("late", F.coalesce(late, F.lit(False))).persist()
         kept = marked.filter(~F.col("late")).select(
-            "run_id", "device", F.date_trunc("hour", "started_at").alias("window_start"), "real_s")
-        write_batch(kept, f"{work_dir}/kept", batch_id)
+            "run_id", "device", F.date_trunc("hour", "started_at").alias("window_start"), "real_s",
+            F.to_date("started_at").alias("window_day"))
+        # Partitioned by day, so closing windows reads only the days that can close.
+        write_batch(kept, f"{work_dir}/kept", batch_id, partition_by=["window_day"])
         stats = marked.agg(F.max("started_at").alias("m"), F.count(F.lit(1)).alias("rows"),
                            F.count_if("late").alias("dropped_late")).first()
         new_max = max([t for t in (prior, stats["m"]) if t is not None], default=None)
@@ -139,10 +142,12 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
         if new_max is not None:
             all_kept = read_batches(spark, f"{work_dir}/kept", _KEPT_SCHEMA).filter(F.col("batch_id") <= batch_id)
             watermark = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")
-            done = all_kept.filter(F.col("window_start") + F.expr("INTERVAL 1 hour") <= watermark)
+            done = all_kept.filter((F.col("window_day") <= F.to_date(watermark))
+                                   & (F.col("window_start") + F.expr("INTERVAL 1 hour") <= watermark))
             if prior is not None:
                 old_wm = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")
-                done = done.filter(F.col("window_start") + F.expr("INTERVAL 1 hour") > old_wm)
+                done = done.filter((F.col("window_day") >= F.to_date(old_wm))
+                                   & (F.col("window_start") + F.expr("INTERVAL 1 hour") > old_wm))
             write_batch(_window_stats(done), f"{work_dir}/final", batch_id)
         write_batch(progress_row, f"{work_dir}/progress", batch_id)
         rows.unpersist()
