@@ -170,15 +170,11 @@ def oldest_person(persons: DataFrame, gender: str | None = MALE, k: int = 1) ->
     """Smallest birth year, ties to the smallest uid: (uid, first_name, last_name, birth_year)."""
     df = persons.filter(F.col("birth_year").isNotNull())
     if gender is not None:
-        df = filter_code(df, gender)
+        df = df.filter(F.col("gender") == F.lit(gender))
     return top_k(df, [F.asc("birth_year"), F.asc("uid")], k, rank_col=None).select(
         "uid", "first_name", "last_name", "birth_year")
 
 
-def filter_code(df: DataFrame, gender: str) -> DataFrame:
-    return df.filter(F.col("gender") == F.lit(gender))
-
-
 def oldest_person_by_city(persons: DataFrame, city: str = "reg_city") -> DataFrame:
     """Earliest-born person per city, ties to the smallest uid.
 
