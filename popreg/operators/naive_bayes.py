@@ -118,7 +118,6 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
     per_class = coded.groupBy("label_idx").agg(
         F.sum("n").cast("bigint").alias("n_c"),
         F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c"))
-    per_class = _materialise(per_class, None, "per_class")
     totals = per_class.agg(
         F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes"),
         F.sum((F.col("n_c") + smoothing) / (F.col("t_c") + d)).alias("zero_mass"),
@@ -301,19 +300,18 @@ def save(model: NaiveBayesModel, path: str, tables: bool = True) -> None:
         for name in ("features", "labels", "classes", "cells"):
             getattr(model, name).write.mode("overwrite").parquet(f"{path}/{name}")
     spark = model.features.sparkSession
+    best = "array<struct<kind:string,score:double,label_idx:int,label:string>>"
     tops = [("zero", float(sc), int(i), name) for sc, i, name in model.top_zero]
     tops += [("prior", float(sc), int(i), name) for sc, i, name in model.top_prior]
-    spark.createDataFrame(tops, "kind string, score double, label_idx int, label string") \
-        .write.mode("overwrite").parquet(f"{path}/best")
-    values = [str(getattr(model, a)) for a in _SCALARS]
-    spark.createDataFrame([tuple(values)], ", ".join(f"{a} string" for a in _SCALARS)) \
-        .write.mode("overwrite").parquet(f"{path}/params")
+    values = tuple(str(getattr(model, a)) for a in _SCALARS) + (tops,)
+    schema = ", ".join(f"{a} string" for a in _SCALARS) + f", best {best}"
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
 
 
 def load(spark, path: str) -> NaiveBayesModel:
     """Read a model written by :func:`save`."""
     p = spark.read.parquet(f"{path}/params").first()
-    best = spark.read.parquet(f"{path}/best").collect()
+    best = p["best"]
     return NaiveBayesModel(
         p["feature"], p["label"],
         spark.read.parquet(f"{path}/features"), spark.read.parquet(f"{path}/labels"),
