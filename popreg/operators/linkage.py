@@ -2,18 +2,27 @@
 
 Two records are linked when they share a blocking key (for example the
 national id, or the full name with parents and birth date).  Clusters are the
-connected components of these links, found by iterative minimum-label
-propagation over (record, key) memberships:
-
-1. every record starts with its own id as label;
-2. each key takes the smallest label of its records;
-3. each record takes the smallest label of its keys;
-
-until no label changes.  Links are never expanded into pairs: a key holding
-many records costs one row per record, and its minimum is a grouped
-aggregate reduced map-side.  Each round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets a lost executor
-resume from the last round.
+connected components of these links.
+
+Links are never expanded into all pairs: each key contributes a star, one
+edge from its smallest record to every other record of the key.  The
+components of that edge list are found with the Large-Star / Small-Star
+algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014), alternating
+
+* large-star: every node links each strictly larger neighbour to the
+  smallest id of its neighbourhood, and
+* small-star: every node links itself and each smaller neighbour to the
+  smallest of those,
+
+until the edge set stops changing.  Each step is a grouped minimum, a join
+and a distinct, emitting at most one edge per existing edge, so a key shared
+by a large share of all records costs one edge per record.  The rounds grow
+with the logarithm of the component size (about a dozen for a chain of
+twenty thousand records) and end with every component as a star around its
+smallest id.  Each round's edges are written as a table in the shared
+checkpoint folder and read back, which cuts the lineage and the plan and
+lets a lost executor resume from the last round.
 """
 
 from __future__ import annotations
@@ -21,7 +30,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from popreg.session import materialise
+
+MAX_ROUNDS = 1_000
 
 
 def memberships(records: DataFrame, id_col: str, keys: dict[str, Column]) -> DataFrame:
@@ -37,22 +48,52 @@ def memberships(records: DataFrame, id_col: str, keys: dict[str, Column]) -> Dat
     return m.join(linked.select("key"), on="key", how="left_semi")
 
 
+def star_edges(members: DataFrame) -> DataFrame:
+    """Undirected edges (hi, lo), lo < hi: each key's smallest id to its other ids."""
+    lows = members.groupBy("key").agg(F.min("id").alias("lo"))
+    return (members.join(lows, on="key").filter(F.col("id") != F.col("lo"))
+            .select(F.col("id").alias("hi"), "lo").distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return (edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+            .unionByName(edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    nb = _both_ways(edges)
+    low = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (nb.join(low, on="u").filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    nb = _both_ways(edges).filter(F.col("v") < F.col("u"))
+    low = nb.groupBy("u").agg(F.min("v").alias("m"))
+    to_min = (nb.join(low, on="u").filter(F.col("v") != F.col("m"))
+              .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
+    self_to_min = low.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
+    return to_min.unionByName(self_to_min).distinct()
+
+
 def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, component) where component is the smallest id connected to it."""
-    members = members.checkpoint()
-    labels = members.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    """(id, component) for every id of ``members``; component is the smallest connected id.
+
+    Runs until the edge set is stable; ``max_rounds`` only guards against a
+    runaway loop and raises instead of returning partial components.
+    """
+    members = materialise(members.select("id", "key"), "link-members")
+    edges = materialise(star_edges(members), "link-edges")
     for _ in range(max_rounds):
-        key_min = (members.join(labels, on="id").groupBy("key").agg(F.min("label").alias("klabel")))
-        proposed = (members.join(key_min, on="key").groupBy("id").agg(F.min("klabel").alias("klabel")))
-        new = (labels.join(proposed, on="id", how="left")
-               .select("id", F.least(F.col("label"), F.col("klabel")).alias("label"),
-                       (F.col("klabel") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        changed = new.filter(F.col("changed")).limit(1).count()
-        labels = new.drop("changed")
-        if not changed:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+        new = materialise(_small_star(_large_star(edges)), "link-edges")
+        moved = new.exceptAll(edges).limit(1).count() + edges.exceptAll(new).limit(1).count()
+        edges = new
+        if not moved:
+            ids = members.select("id").distinct()
+            lows = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+            return (ids.join(lows, on="id", how="left")
+                    .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def clusters(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

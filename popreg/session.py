@@ -92,3 +92,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialise(df, purpose: str):
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
+
+    This cuts both the lineage and the logical plan (with its inferred
+    constraints), so iterative jobs plan each round from a plain table
+    scan, and a lost executor never recomputes earlier rounds.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -129,3 +129,16 @@ def test_sketches_within_stated_error(spark, data):
             assert name in top and abs(top[name] - n) <= 0.1 * n
         if n < 0.0025 * total:
             assert name not in top
+
+
+def test_long_chain_converges_to_its_minimum(spark):
+    # A chain 0-1-2-...-199 linked pairwise through keys, ids shuffled.
+    import random
+
+    ids = list(range(200))
+    random.Random(11).shuffle(ids)
+    rows = [(ids[i], f"k{i}") for i in range(199)] + [(ids[i + 1], f"k{i}") for i in range(199)]
+    df = spark.createDataFrame(rows, "id long, key string")
+    comp = linkage.connected_components(df)
+    got = {r["id"]: r["component"] for r in comp.collect()}
+    assert set(got) == set(range(200)) and set(got.values()) == {0}
