@@ -86,7 +86,11 @@ def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     edges = materialise(star_edges(members), "link-edges")
     for _ in range(max_rounds):
         new = materialise(_small_star(_large_star(edges)), "link-edges")
-        moved = new.exceptAll(edges).limit(1).count() + edges.exceptAll(new).limit(1).count()
+        # One job tells whether any edge appeared or disappeared.
+        diff = (new.withColumn("in_new", F.lit(True))
+                .join(edges.withColumn("in_old", F.lit(True)), on=["hi", "lo"], how="full_outer")
+                .filter(F.col("in_new").isNull() | F.col("in_old").isNull()))
+        moved = diff.limit(1).count()
         edges = new
         if not moved:
             ids = members.select("id").distinct()
