@@ -98,10 +98,10 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
     fitted; :func:`save` adds the scalars) or else in the shared checkpoint
     folder: scoring plans start from small materialised tables instead of
     re-planning the person-level lineage, and a lost executor never forces
-    a refit.  Besides those
-    writes there are three small driver round trips: the vocabulary size,
-    the training totals, and the k best classes by prior and by zero-count
-    score.
+    a refit.  Besides those writes there are three small driver round
+    trips: the vocabulary size, the training totals, and the k best classes
+    by prior and by zero-count score.  A feature with a single value has no
+    slots; every person then scores by the prior alone.
     """
     checkpoint_root(counts.sparkSession)
     counts = counts.checkpoint()
@@ -120,7 +120,7 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
         F.sum(F.when(F.col("slot").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("t_c"))
     totals = per_class.agg(
         F.sum("n_c").alias("n_train"), F.count(F.lit(1)).alias("n_classes"),
-        F.sum((F.col("n_c") + smoothing) / (F.col("t_c") + d)).alias("zero_mass"),
+        F.sum(F.try_divide(F.col("n_c") + smoothing, F.col("t_c") + d)).alias("zero_mass"),
         F.sum(F.col("n_c") + smoothing).alias("prior_mass")).first()
     n_train = int(totals["n_train"] or 0)
     n_classes = int(totals["n_classes"] or 0)
@@ -130,7 +130,8 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
     classes = _materialise(
         per_class.join(labels.select(F.col("idx").alias("label_idx"), F.col("value").alias("label")), on="label_idx")
         .withColumn("prior", prior)
-        .withColumn("zero_score", F.col("prior") * smoothing / (F.col("t_c") + d)), model_dir, "classes")
+        .withColumn("zero_score", F.coalesce(F.try_divide(F.col("prior") * smoothing, F.col("t_c") + d),
+                                             F.lit(0.0))), model_dir, "classes")
     cells = _materialise(
         coded.filter(F.col("slot").isNotNull())
         .groupBy("label_idx", "slot").agg(F.sum("n").cast("bigint").alias("n_cj")), model_dir, "cells")

@@ -113,3 +113,15 @@ def test_saved_model_scores_the_same(spark, fitted, tmp_path):
     a = sorted(tuple(r) for r in nb.evaluate(model, counts, spec).collect())
     b = sorted(tuple(r) for r in nb.evaluate(again, counts, spec).collect())
     assert a == b
+
+
+def test_single_feature_value_scores_by_prior(spark):
+    rows = spark.createDataFrame([(i, "only", "x" if i % 3 else "y", "train" if i < 20 else "test")
+                                  for i in range(30)], "uid long, f string, lab string, split string")
+    counts = nb.aggregate_rows(rows, "f", "lab")
+    model = nb.fit(counts, "f", "lab", k=2)
+    assert model.n_slots == 0
+    ranked = nb.rankings(model).collect()[0]
+    assert [e["label"] for e in ranked["ranked"]] == ["x", "y"]
+    res = {r["k"]: r["hits"] for r in nb.evaluate(model, counts, [("test", [1, 2])]).collect()}
+    assert res[2] == 10 and res[1] == sum(1 for i in range(20, 30) if i % 3)
