@@ -130,4 +130,4 @@ def slow_outliers(latest_or_runs: DataFrame, factor: float = 2.0, accuracy: int
     return (runs.join(medians, on=["device", "vector_length"])
             .filter(F.col("real_s") > F.col("median_s") * factor)
             .select("run_id", "host", "device", "vector_length", "real_s", "median_s",
-                    (F.col("real_s") / F.col("median_s")).alias("ratio")))
+                    F.try_divide(F.col("real_s"), F.col("median_s")).alias("ratio")))

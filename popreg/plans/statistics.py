@@ -89,10 +89,11 @@ def migration_stationary_shares(spark: SparkSession, data_dir: str) -> DataFrame
     flows = count_by(people, ["reg_city", "address_city"]).checkpoint()
     matrix = markov.transition_matrix(flows, "reg_city", "address_city")
     reg = flows.groupBy(F.col("reg_city").alias("state")).agg(F.sum("n").alias("r"))
-    total = reg.agg(F.sum("r")).first()[0]
+    total = reg.agg(F.sum("r")).first()[0] or 0
     states = matrix.select(F.col("src").alias("state")).distinct()
     x0 = (states.join(reg, on="state", how="left")
-          .select("state", (F.coalesce(F.col("r"), F.lit(0)) / F.lit(float(total))).alias("share")))
+          .select("state", F.try_divide(F.coalesce(F.col("r"), F.lit(0)).cast("double"),
+                                        F.lit(float(total))).alias("share")))
     final = markov.propagate(x0, matrix, 1000)
     return (x0.withColumnRenamed("share", "initial_share")
             .join(final.withColumnRenamed("share", "stationary_share"), on="state", how="left")
