@@ -19,7 +19,8 @@ of white space.
 Parsing works on each file's whole text with array functions: the lines are
 split once, every header is paired with the line two below it by position,
 and only headers are exploded into rows, so a file is never re-copied once
-per line and nothing is shuffled.
+per line and nothing is shuffled.  Files are parsed in parallel; one file is
+one row, so the work spreads over many files, as benchmark logs are.
 """
 
 from __future__ import annotations
