@@ -27,12 +27,14 @@ lets a lost executor resume from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popreg.session import materialise
 
 MAX_ROUNDS = 1_000
+#: Groups over which the neighbours of one node are dealt.
+SALTS = 16
 
 
 def memberships(records: DataFrame, id_col: str, keys: dict[str, Column]) -> DataFrame:
@@ -50,9 +52,23 @@ def memberships(records: DataFrame, id_col: str, keys: dict[str, Column]) -> Dat
 
 def star_edges(members: DataFrame) -> DataFrame:
     """Undirected edges (hi, lo), lo < hi: each key's smallest id to its other ids."""
-    lows = members.groupBy("key").agg(F.min("id").alias("lo"))
-    return (members.join(lows, on="key").filter(F.col("id") != F.col("lo"))
-            .select(F.col("id").alias("hi"), "lo").distinct())
+    named = members.select(F.col("key").alias("u"), F.col("id").alias("v"))
+    return (_with_minimum(named).filter(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _with_minimum(pairs: DataFrame) -> DataFrame:
+    """(u, v, m) for every pair (u, v); m is the smallest v of u.
+
+    The pairs of one u are dealt over ``SALTS`` groups: each finds its own
+    minimum, at most ``SALTS`` minima of a u meet, and the result is joined
+    back group by group.  So a u that holds a large share of all pairs is
+    never gathered in one task.
+    """
+    dealt = pairs.withColumn("salt", F.pmod(F.hash("v"), F.lit(SALTS)))
+    minima = (dealt.groupBy("u", "salt").agg(F.min("v").alias("m"))
+              .withColumn("m", F.min("m").over(Window.partitionBy("u"))))
+    return dealt.join(minima, on=["u", "salt"]).drop("salt")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -61,29 +77,26 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    nb = _both_ways(edges)
-    low = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return (nb.join(low, on="u").filter(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+    return (_with_minimum(_both_ways(edges)).filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    nb = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    low = nb.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = (nb.join(low, on="u").filter(F.col("v") != F.col("m"))
-              .select(F.col("v").alias("hi"), F.col("m").alias("lo")))
-    self_to_min = low.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
-    return to_min.unionByName(self_to_min).distinct()
+    # Edges run from the larger id to the smaller, so a node's smaller neighbours are its own edges.
+    low = _with_minimum(edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
+    moved = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return low.select(moved.alias("hi"), F.col("m").alias("lo")).distinct()
 
 
-def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, component) for every id of ``members``; component is the smallest connected id.
+def components_of_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(id, component) for every id with an edge, from edges (hi, lo) with lo < hi.
 
-    Runs until the edge set is stable; ``max_rounds`` only guards against a
-    runaway loop and raises instead of returning partial components.
+    ``component`` is the smallest id connected to ``id``; the smallest ids
+    themselves have no row.  Runs until the edge set is stable;
+    ``max_rounds`` only guards against a runaway loop and raises instead of
+    returning partial components.
     """
-    members = materialise(members.select("id", "key"), "link-members")
-    edges = materialise(star_edges(members), "link-edges")
+    edges = materialise(edges.select("hi", "lo").distinct(), "link-edges")
     for _ in range(max_rounds):
         new = materialise(_small_star(_large_star(edges)), "link-edges")
         # One job tells whether any edge appeared or disappeared.
@@ -93,13 +106,18 @@ def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
         moved = diff.limit(1).count()
         edges = new
         if not moved:
-            ids = members.select("id").distinct()
-            lows = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-            return (ids.join(lows, on="id", how="left")
-                    .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+            return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def connected_components(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(id, component) for every id of ``members``; component is the smallest connected id."""
+    members = materialise(members.select("id", "key"), "link-members")
+    lows = components_of_edges(star_edges(members), max_rounds)
+    return (members.select("id").distinct().join(lows, on="id", how="left")
+            .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+
+
 def clusters(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, cluster_id, cluster_size) for every record in a cluster of two or more."""
     comp = connected_components(members, max_rounds)
