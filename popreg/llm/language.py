@@ -85,14 +85,11 @@ def _trigrams(lowered: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return columns, begin
 
 
-def _fit(rows: list[np.ndarray], positive: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear machine with squared hinge loss, by accelerated gradient descent."""
-    columns = np.concatenate(rows)
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    pair, count = np.unique(owner.astype(np.int64) * (FEATURES + 1) + columns, return_counts=True)
-    owner, columns = pair // (FEATURES + 1), pair % (FEATURES + 1)
-    value = _SCALE * count / np.bincount(owner, count, len(rows))[owner]
-    value[columns == FEATURES] = 0
+def _fit(rows: list[tuple[np.ndarray, np.ndarray]], positive: np.ndarray) -> tuple[np.ndarray, float]:
+    """A linear machine with squared hinge loss on (columns, frequencies) rows, by accelerated gradient descent."""
+    columns = np.concatenate([c for c, _ in rows])
+    value = np.concatenate([v for _, v in rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(c) for c, _ in rows])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
     w, bias, ahead, bias_ahead = np.zeros(FEATURES + 1), 0.0, np.zeros(FEATURES + 1), 0.0
@@ -120,7 +117,9 @@ def fit(labelled: Sequence[tuple[str, str]], families: Mapping[str, str] = FAMIL
     rows = []
     for _, lowered in batches([text for text, _ in labelled]):
         columns, begin = _trigrams(lowered)
-        rows += np.split(columns, begin[1:])
+        for own in np.split(columns, begin[1:]):
+            own, count = np.unique(own[own != FEATURES], return_counts=True)
+            rows.append((own, (_SCALE * count / max(count.sum(), 1)).astype(np.float32)))
     member = {f: np.isin(langs, own) for f, own in groups.items()}
     weights, bias = [np.zeros(FEATURES + 1)], [0.0]
 
