@@ -2,7 +2,7 @@
 
 Lines are compared as sets of character shingles: from the start of each word
 to ``AFTER`` characters beyond its end, so every character is in some
-shingle.  The steps, all DataFrame functions:
+shingle (a word is a run without white space).  The steps, all DataFrame functions:
 
 1. MinHash signatures: for ``BANDS * ROWS`` hash functions the smallest value
    over a line's shingles.  A line that occurs many times is reduced to one
@@ -38,10 +38,7 @@ AFTER = 12
 PAIRS_UP_TO = 64
 #: Tables of at most this many small rows are sent to every task instead of shuffling the texts to them.
 BROADCAST_ROWS = 1_000_000
-# A word is a run without white space, or one character of a script that does not separate words.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
-_WORD = rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,32}})"
-_SHINGLE = rf"(?=({_WORD}.{{0,{AFTER}}})){_WORD}"
+_SHINGLE = rf"(?=(\S++.{{0,{AFTER}}}+))\S++"
 
 
 def _shingles(line: Column) -> Column:
@@ -51,7 +48,7 @@ def _shingles(line: Column) -> Column:
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, place, line, line_id) for every line that is long enough."""
     split = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("place", "raw"))
-    line = split.select("doc_id", "place", F.trim(F.regexp_replace("raw", "\r$", "")).alias("line"))
+    line = split.select("doc_id", "place", F.btrim("raw", F.lit(" \t\r")).alias("line"))
     return line.filter(F.length("line") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
@@ -99,15 +96,16 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, places): the lines of each document, counted from 0, that repeat an earlier line."""
     lines = _lines(docs, doc_id, text)
+    places = materialise(lines.select("doc_id", "place", "line_id"), "line-places")
     parts = components_of_edges(links(lines, similarity)).withColumnRenamed("id", "line_id")
-    seen = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
+    seen = places.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
     root = F.coalesce("component", "line_id")
     known = materialise(seen.join(parts, on="line_id", how="left").withColumn("root", root)
                         .select("line_id", "root", "n", "first"), "line-known")
     kept = (known.groupBy("root").agg(F.sum("n").alias("total"), F.min("first").alias("kept"))
             .filter("total > 1").select("root", "kept"))
     table = materialise(known.join(kept, on="root").select("line_id", "kept"), "line-kept")
-    again = lines.select("doc_id", "place", "line_id").join(_sized(table), on="line_id").filter(
+    again = places.join(_sized(table), on="line_id").filter(
         ~F.struct("doc_id", "place").eqNullSafe(F.col("kept")))
     return again.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
