@@ -22,11 +22,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import insort
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from heapq import nsmallest
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -35,12 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Different words whose segmentations a worker keeps.
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 17
 _SPACE = "▁"
 #: Word characters that are not letters, for a regular expression's set: digits, powers, fractions, indices.
 _NUMERAL = r"\d_\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u209f\u2460-\u24ff"
 _ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
-                         T.StructField("scores", T.ArrayType(T.DoubleType()))])
+                         T.StructField("scores", T.ArrayType(T.DoubleType())),
+                         T.StructField("exact", T.BooleanType())])
 
 
 class Vocabulary(NamedTuple):
@@ -74,11 +78,10 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, best: int = 2):
         self.vocabulary, self.best = vocabulary, best
-        self.starts: dict[str, tuple[tuple[int, ...], float] | None] = {}
-        for piece, entry in vocabulary.pieces.items():
-            for end in range(1, len(piece)):
-                self.starts.setdefault(piece[:end], None)
-            self.starts[piece] = ((entry[0],), entry[1])
+        self.matches = ahocorasick.Automaton()
+        for piece, (number, score) in vocabulary.pieces.items():
+            self.matches.add_word(piece, (len(piece), (number,), score))
+        self.matches.make_automaton()
         # The finest cut that no piece reaches over.
         for words in (rf" *[^\W{_NUMERAL}]+| *(?:[^\w \n]|[{_NUMERAL}])+| +|\n",
                       r" *[^ \n]+| +|\n", r" *[^ ]+| +", r"(?s:.+)"):
@@ -89,25 +92,19 @@ class Encoder:
 
     def search(self, word: str) -> tuple[float, list[int], list[tuple[float, list[int]]]]:
         """Best score and pieces of ``word``, then the next best ones with how much less they score."""
-        n, starts = len(word), self.starts
-        reach, into = [0.0], [[] for _ in range(n + 1)]  # arcs as (best score through it, start, piece)
-        for start in range(n):  # forward: the best score of reaching each position
-            base, end = reach[start], start + 1
-            part = word[start:end]
-            if not starts.get(part):  # the character's bytes, as one arc
-                raw = word[start].encode("utf-8", "surrogatepass")
-                entry = (tuple(self.vocabulary.byte_ids[b] for b in raw), self.vocabulary.byte_score * len(raw))
-                into[end].append((base + entry[1], start, entry))
-            while end <= n and part in starts:
-                entry = starts[part]
-                if entry:
-                    into[end].append((base + entry[1], start, entry))
-                end += 1
-                part = word[start:end]
-            arcs = into[start + 1]
-            if len(arcs) > 1:
-                arcs.sort(reverse=True)
-            reach.append(arcs[0][0])
+        n, known = len(word), self.vocabulary.pieces
+        arcs = list(self.matches.iter(word))  # (last character, (length, ids, score)), by end
+        if not known.keys() >= set(word):
+            arcs += [(i, self._as_bytes(c)) for i, c in enumerate(word) if c not in known]
+            arcs.sort(key=lambda arc: arc[0])
+        reach = [0.0] + [float("-inf")] * n
+        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in range(n + 1)]
+        for last, (length, ids, score) in arcs:  # forward: the best score of reaching each position
+            end = last + 1
+            total = reach[end - length] + score
+            into[end].append((total, end - length, ids, score))
+            if total > reach[end]:
+                reach[end] = total
         # Backward: a queued arc stands for a segmentation with exactly that score, so only as many
         # as are still wanted can matter.
         found: list[tuple[float, list[int]]] = []
@@ -118,38 +115,41 @@ class Encoder:
             room = self.best - len(found) - 1
             while at:
                 arcs = into[at]
+                if len(arcs) > 1:
+                    arcs.sort(reverse=True)
                 if room:
-                    for through, start, entry in arcs[1:]:
+                    for through, start, ids, score in arcs[1:]:
                         if len(queue) >= room:
                             if through + behind <= queue[0][0]:
                                 break
                             del queue[0]
                         made -= 1
-                        insort(queue, (through + behind, made, start, behind + entry[1], [*path, entry[0]]))
-                _, at, entry = arcs[0]
-                path.append(entry[0])
-                behind += entry[1]
+                        insort(queue, (through + behind, made, start, behind + score, [*path, ids]))
+                _, at, ids, score = arcs[0]
+                path.append(ids)
+                behind += score
             found.append((total, [i for ids in reversed(path) for i in ids]))
         best, ids = found[0]
         return best, ids, [(best - score, other) for score, other in found[1:]]
 
+    def _as_bytes(self, character: str) -> tuple[int, tuple[int, ...], float]:
+        raw = character.encode("utf-8", "surrogatepass")
+        return 1, tuple([self.vocabulary.byte_ids[b] for b in raw]), self.vocabulary.byte_score * len(raw)
+
     def _kept(self, word: str) -> tuple[float, tuple[float, ...], bytes]:
         """What is kept of a word: its best score, how much less the next ones score, and the best ids."""
         best, ids, others = self.search(word)
-        return best, tuple([less for less, _ in others]), np.array(ids, np.int32).tobytes()
+        return best, tuple([less for less, _ in others]), array("i", ids).tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
         """Ids of the best segmentation of ``text``, and the scores of the best ones in order."""
-        parts, total, less, segment = [], 0.0, [0.0], self.segment
-        last = float("inf") if self.best > 1 else 0.0
-        for word in self.words(" " + text) if text else ():
-            score, gaps, ids = segment(word)
-            parts.append(ids)
-            total += score
-            if gaps and gaps[0] < last:
+        own = list(map(self.segment, self.words(" " + text))) if text else []
+        less = [0.0]
+        if self.best > 1:  # only the words whose next score is closest can matter
+            for gaps in nsmallest(self.best - 1, [g for _, g, _ in own if g]):
                 less = sorted([*less, *(a + b for a in less for b in gaps)])[:self.best]
-                last = less[-1] if len(less) == self.best else last
-        return np.frombuffer(b"".join(parts), np.int32), [total - x for x in less]
+        total = sum([score for score, _, _ in own])
+        return np.frombuffer(b"".join([ids for _, _, ids in own]), np.int32), [total - x for x in less]
 
     def nbest(self, text: str) -> list[tuple[float, list[int]]]:
         """The best segmentations of ``text`` as (score, ids), in order."""
@@ -185,16 +185,23 @@ def _encoder(name: str, vocabulary: Vocabulary, best: int) -> Encoder:
 
 
 def encoded(text: Column, model_file: str | None = None, best: int = 2) -> Column:
-    """A struct of the best segmentation's ``ids`` and the ``scores`` of the ``best`` highest, in order."""
+    """A struct for each text: ``ids`` of the best segmentation, ``scores`` of the ``best`` highest in order.
+
+    Its field ``exact`` says whether decoding the ids gives the text again.
+    """
     name = model_file or default_model()
     vocabulary = Vocabulary.load(name)
 
+    def row(encoder: Encoder, text: str | None) -> tuple[np.ndarray | None, list[float] | None, bool | None]:
+        if text is None:
+            return None, None, None
+        ids, scores = encoder.encode(text)
+        return ids, scores, encoder.decode(ids) == text
+
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(name, vocabulary, best)
         for part in parts:
-            rows = [(None, None) if t is None else encoder.encode(t) for t in part]
-            yield pd.DataFrame({"ids": pd.Series([i for i, _ in rows], dtype=object),
-                                "scores": pd.Series([s for _, s in rows], dtype=object)})
+            yield pd.DataFrame([row(encoder, t) for t in part], columns=_ENCODED.names, dtype=object)
     return F.pandas_udf(of, _ENCODED)(text)
 
 
