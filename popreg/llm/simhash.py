@@ -114,7 +114,7 @@ def linked_fingerprints(values: DataFrame, max_distance: int = MAX_DISTANCE) ->
     turned = _rotated(F.col("fingerprint"), F.col("start"))
     prefix = F.shiftrightunsigned(turned, 64 - equal * 64 // SEGMENTS)
     dealt = values.select("fingerprint", starts).select(
-        (prefix * SEGMENTS + F.col("start")).alias("chain"), "start", "fingerprint")
+        F.shiftleft(prefix, 4).bitwiseOR(F.col("start").cast("long")).alias("chain"), "fingerprint")
     groups = materialise(dealt.groupBy("chain").agg(
         F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
         .filter("n > 1"), "simhash-groups")
@@ -123,7 +123,7 @@ def linked_fingerprints(values: DataFrame, max_distance: int = MAX_DISTANCE) ->
     pairs = (few.select("chain", F.col("fingerprint").alias("lo"))
              .join(few.select("chain", F.col("fingerprint").alias("hi")), on="chain").filter("lo < hi")
              .unionByName(groups.filter("n = 2").select("chain", "lo", "hi")))
-    start = F.pmod("chain", F.lit(SEGMENTS)).cast("int")
+    start = F.col("chain").bitwiseAND(F.lit(SEGMENTS - 1)).cast("int")
     difference = _rotated(F.col("lo").bitwiseXOR(F.col("hi")), start)
     near = pairs.withColumn("difference", difference).filter(_within_budgets(F.col("difference"), max_distance))
     many = members.filter(F.col("n") > PAIRS_UP_TO).select("fingerprint").distinct()
