@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -79,7 +79,10 @@ _KEPT_SCHEMA = T.StructType([
     T.StructField("window_day", T.DateType()),
 ])
 _PROGRESS_SCHEMA = T.StructType([
-    T.StructField("max_started_at", T.TimestampType()), T.StructField("rows", T.LongType()),
+    # In microseconds: the newest logged_at, the greatest started_at of all rows, and that of the rows
+    # logged strictly before the newest logged_at.
+    T.StructField("newest_logged", T.LongType()), T.StructField("greatest", T.LongType()),
+    T.StructField("greatest_before", T.LongType()), T.StructField("rows", T.LongType()),
     T.StructField("dropped_late", T.LongType()),
 ])
 _FINAL_SCHEMA = T.StructType([
@@ -89,17 +92,23 @@ _FINAL_SCHEMA = T.StructType([
 ])
 
 
-def _running_max_before(rows: DataFrame, prior: object) -> DataFrame:
+def _micros(value: int | None) -> Column:
+    return F.timestamp_micros(F.lit(value).cast("long"))
+
+
+def _running_max_before(rows: DataFrame, newest: int | None, greatest: int | None,
+                        greatest_before: int | None) -> DataFrame:
     """Add ``threshold``: the greatest started_at of rows logged strictly earlier.
 
     Rows of a micro-batch are first reduced to one row per logged_at value
     (so rows logged at the same instant do not see each other); a
     distributed exclusive prefix maximum over those is joined back and
-    combined with the maximum carried over from earlier batches.
+    combined with what earlier batches carry over.  A row logged at the
+    newest instant of those batches sees only their rows logged before it.
     """
     per_time = rows.groupBy("logged_at").agg(F.max("started_at").alias("m"))
     running = exclusive_prefix(per_time, [F.asc("logged_at")], "m", "in_batch", "max").select("logged_at", "in_batch")
-    carried = F.lit(prior).cast("timestamp") if prior is not None else F.lit(None).cast("timestamp")
+    carried = F.when(F.col("logged_at") > _micros(newest), _micros(greatest)).otherwise(_micros(greatest_before))
     return (rows.join(running, on="logged_at")
             .withColumn("threshold", F.greatest(F.col("in_batch"), carried)).drop("in_batch"))
 
@@ -118,16 +127,17 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
     A run is late when its started_at is more than one hour earlier than the
     greatest started_at among runs logged strictly before it, whatever the
     micro-batch boundaries.  Per batch the job writes (under its batch id):
-    the kept runs, its progress (running maximum and late rows dropped) and
-    the windows that became final, i.e. those ending before the new
-    maximum minus one hour, which no later run can enter.
+    the kept runs, its progress (what later batches compare with, and late
+    rows dropped) and the windows that became final, i.e. those ending an hour
+    before the greatest start that every later run is compared with.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         progress = read_batches(spark, f"{work_dir}/progress", _PROGRESS_SCHEMA, before=batch_id)
-        prior = progress.agg(F.max("max_started_at")).first()[0]
+        newest, greatest, before = progress.agg(
+            F.max("newest_logged"), F.max("greatest"), F.max("greatest_before")).first()
         rows = batch.distinct().persist()
-        marked = _running_max_before(rows, prior)
+        marked = _running_max_before(rows, newest, greatest, before)
         late = F.col("started_at") < F.col("threshold") - F.expr(f"INTERVAL {LATENESS}")
         marked = marked.withColumn("late", F.coalesce(late, F.lit(False))).persist()
         kept = marked.filter(~F.col("late")).select(
@@ -135,17 +145,26 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
             F.to_date("started_at").alias("window_day"))
         # Partitioned by day, so closing windows reads only the days that can close.
         write_batch(kept, f"{work_dir}/kept", batch_id, partition_by=["window_day"])
-        stats = marked.agg(F.max("started_at").alias("m"), F.count(F.lit(1)).alias("rows"),
+        stats = marked.agg(F.unix_micros(F.max("logged_at")).alias("newest"), F.count(F.lit(1)).alias("rows"),
+                           F.unix_micros(F.max("started_at")).alias("greatest"),
                            F.count_if("late").alias("dropped_late")).first()
-        new_max = max([t for t in (prior, stats["m"]) if t is not None], default=None)
-        progress_row = spark.createDataFrame([(new_max, stats["rows"], stats["dropped_late"])], _PROGRESS_SCHEMA)
-        if new_max is not None:
+
+        def largest(*values: int | None) -> int | None:
+            return max([v for v in values if v is not None], default=None)
+
+        new_newest = largest(newest, stats["newest"])
+        earlier = marked.filter(F.col("logged_at") < _micros(new_newest)).agg(F.unix_micros(F.max("started_at"))).first()[0]
+        new_before = largest(before, earlier, greatest if newest is not None and new_newest > newest else None)
+        progress_row = spark.createDataFrame(
+            [(new_newest, largest(greatest, stats["greatest"]), new_before, stats["rows"], stats["dropped_late"])],
+            _PROGRESS_SCHEMA)
+        if new_before is not None:
             all_kept = read_batches(spark, f"{work_dir}/kept", _KEPT_SCHEMA).filter(F.col("batch_id") <= batch_id)
-            watermark = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")
+            watermark = _micros(new_before) - F.expr(f"INTERVAL {LATENESS}")
             done = all_kept.filter((F.col("window_day") <= F.to_date(watermark))
                                    & (F.col("window_start") + F.expr("INTERVAL 1 hour") <= watermark))
-            if prior is not None:
-                old_wm = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {LATENESS}")
+            if before is not None:
+                old_wm = _micros(before) - F.expr(f"INTERVAL {LATENESS}")
                 done = done.filter((F.col("window_day") >= F.to_date(old_wm))
                                    & (F.col("window_start") + F.expr("INTERVAL 1 hour") > old_wm))
             write_batch(_window_stats(done), f"{work_dir}/final", batch_id)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
 from popreg.operators.deltas import merge_snapshot
 from popreg.sources import deltas as src
 from popreg.sources.tables import CITIZEN_COLUMNS, CITIZEN_TEXT_COLUMNS
@@ -105,6 +107,19 @@ def test_hourly_stats_late_rule_across_batches(spark, tmp_path):
     assert (t, "CPU") in final and (t + 3 * h, "CPU") not in final
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_runs_logged_at_one_instant_do_not_see_each_other(spark, tmp_path, files_per_batch):
+    t, h = dt.datetime(2021, 5, 1, 10, 0), dt.timedelta(hours=1)
+    files = [[_run(1, "CPU", t, t, 1.0)], [_run(2, "CPU", t + 5 * h, t + h, 2.0)], [_run(3, "CPU", t, t + h, 3.0)],
+             [_run(4, "CPU", t, t + 2 * h, 4.0)]]
+    for i, rows in enumerate(files):
+        _drop(spark, rows, RUN_SCHEMA, str(tmp_path / "runs" / f"b{i}"), i)
+    work = str(tmp_path / "work")
+    runs_stream.start_hourly_stats(spark, str(tmp_path / "runs") + "/*", work, files_per_batch).awaitTermination()
+    got = {r["window_start"]: r["runs"] for r in runs_stream.hourly_stats_table(spark, work).collect()}
+    assert got == {t: 2, t + 5 * h: 1}  # only run 4 is late
+
+
 def test_latest_timings_stream_keeps_newest_start(spark, tmp_path):
     t = dt.datetime(2021, 5, 1)
     d = dt.timedelta(days=1)
