@@ -17,9 +17,8 @@ minutes count, so ``1m5.000s`` is 65 seconds.  Words are separated by runs
 of white space.
 
 Parsing works on each file's whole text with array functions: the lines are
-split once, every header is paired with the line two below it by position,
-and only headers are exploded into rows, so a file is never re-copied once
-per line and nothing is shuffled.  Files are parsed in parallel; one file is
+split once and paired with the lines two below them by position, so the work
+grows with the length of a file and nothing is shuffled.  Files are parsed in parallel; one file is
 one row, so the work spreads over many files, as benchmark logs are.
 """
 
@@ -43,6 +42,12 @@ def _int_word(words: Column, i: int) -> Column:
     return F.when(w.rlike(_INT), w.try_cast("bigint"))
 
 
+def file_name(path: Column) -> Column:
+    """The plain name of a file from the percent-encoded path that Spark reports."""
+    last = F.element_at(F.split(path, "/"), -1)
+    return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
+
+
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """Whole-text log files of a folder: (log_file, written_at, content).
 
@@ -51,7 +56,7 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.text(path, wholetext=True)
     return df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("log_file"),
+        file_name(F.col("_metadata.file_path")).alias("log_file"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("content"),
     )
@@ -66,21 +71,20 @@ def header_lines(logs: DataFrame) -> DataFrame:
     """
     lines = F.split(F.col("content"), "\n", -1)
     keep = [c for c in logs.columns if c != "content"]
-    pairs = F.transform(lines, lambda line, i: F.struct(
-        (i + 1).alias("line_no"), line.alias("line"), F.get(lines, i + 2).alias("below")))
-
-    def is_header(s):
-        return F.get(_words(s["line"]), 0).isin(*DEVICES) & F.get(_words(s["line"]), 3).rlike(_INT)
-
-    hdr = logs.select(*keep, F.explode(F.filter(pairs, is_header)).alias("h"))
-    w = _words(F.col("h.line"))
+    # Each line with the line two below it, paired once for the whole file.
+    pairs = F.arrays_zip(lines, F.slice(lines, 3, F.size(lines)))
+    each = logs.select(*keep, F.posexplode(pairs).alias("at", "pair")).select(
+        *keep, (F.col("at") + 1).alias("line_no"), F.col("pair").getField("0").alias("line"),
+        F.col("pair").getField("1").alias("below"))
+    w = _words(F.col("line"))
+    hdr = each.filter(F.get(w, 0).isin(*DEVICES) & F.get(w, 3).rlike(_INT))
     return hdr.select(
         *keep,
-        F.col("h.line_no").cast("int").alias("line_no"),
+        F.col("line_no").cast("int").alias("line_no"),
         F.get(w, 0).alias("device"),
         _int_word(w, 3).alias("vector_length"),
         _int_word(w, 5).alias("printed_sum"),
-        F.col("h.below").alias("below"),
+        "below",
     )
 
 

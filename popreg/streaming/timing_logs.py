@@ -21,7 +21,7 @@ def start(spark: SparkSession, log_dir: str, out_dir: str, checkpoint_dir: str,
           files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``log_dir`` into the Parquet table ``out_dir``."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(log_dir, wholetext=True)
-    named = files.select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("log_file"),
+    named = files.select(logs.file_name(F.input_file_name()).alias("log_file"),
                          F.col("value").alias("content"))
     parsed = logs.parse_timing_logs(named).select(*PARSED_COLUMNS)
     writer = (parsed.writeStream.format("parquet").option("path", out_dir)

@@ -69,3 +69,11 @@ def test_cost_lines_take_last_run(spark):
     row = log_cost_lines(df).collect()[0]
     assert row["device"] == "CPU" and row["n"] == 2
     assert abs(row["slope_per_1e7"] - 0.1 * 1e7) < 1e-6 and abs(row["intercept"] - 0.0) < 1e-9
+
+
+def test_names_with_spaces_and_signs_and_long_files(spark, tmp_path):
+    run = "\nCPU Vector Length: 10 Sum: 5\n\nreal\t0m0.5s\nuser\t0m0.1s\nsys\t0m0.1s"
+    (tmp_path / "run 1+a%.txt").write_text(run * 10_000)
+    rows = logs.parse_timing_logs(logs.read_log_folder(spark, str(tmp_path)))
+    assert {r["log_file"] for r in rows.select("log_file").distinct().collect()} == {"run 1+a%.txt"}
+    assert rows.count() == 10_000
