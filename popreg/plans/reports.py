@@ -2,8 +2,8 @@
 
 Each report answers a fixed list of questions in one long table
 (question, grp, rank, item, value) so the whole run is one job whose
-person-level input is read once and cached, instead of one scan per
-question.
+person-level input is read once and written with the columns it needs,
+instead of one scan of the register per question.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from popreg.operators import naive_bayes as nb
 from popreg.operators import persons as P
 from popreg.operators import trend
 from popreg.plans import models
+from popreg.session import materialise
 from popreg.sources import read_table
 from popreg.sources.dump import read_dump
 
+#: What the census questions ask about a person.
+CENSUS_COLUMNS = ["first_name", "last_name", "gender", "birth_date", "reg_city", "address_district"]
 REPORT_COLUMNS = ["question", "grp", "rank", "item", "value"]
 
 
@@ -48,7 +51,7 @@ def census_questions(residents: DataFrame) -> DataFrame:
     aging flag per city, top birth months and surnames of the ten largest
     cities, and the chi-square test of city against surname on those cells.
     """
-    people = P.with_birth_fields(residents).persist()
+    people = materialise(P.with_birth_fields(residents), "census-people")
     months = demo.birth_month_distribution(people, "gender", [demo.MALE, demo.FEMALE])
     old = demo.oldest_person(people, demo.MALE)
     ratio = demo.gender_ratio(people)
@@ -82,8 +85,12 @@ def census_questions(residents: DataFrame) -> DataFrame:
 
 
 def census_questions_from_dump(spark: SparkSession, dump_path: str) -> DataFrame:
-    """The first analysis run: read the tab-separated dump, then answer its questions."""
-    return census_questions(read_dump(spark, dump_path))
+    """The first analysis run: read the tab-separated dump, then answer its questions.
+
+    A record that the dump repeats counts as one person.
+    """
+    persons = P.distinct_persons(read_dump(spark, dump_path), CENSUS_COLUMNS)
+    return census_questions(persons)
 
 
 def register_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +101,9 @@ def register_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
     classifiers' validation and test accuracies, and the birth trend line.
     """
     citizens = read_table(spark, data_dir, "citizens")
-    people = P.persons_with_age(citizens, ["reg_city", "reg_district", "address_city", "address_district"],
-                                plausible_only=True).persist()
+    people = materialise(P.persons_with_age(
+        citizens, ["reg_city", "reg_district", "address_city", "address_district"], plausible_only=True),
+        "report-people")
     counts = citizens.select("uid").distinct().agg(F.count(F.lit(1)).alias("n"))
     plausible = people.agg(F.count(F.lit(1)).alias("n"))
     sample = P.sample_rows(people, 0.001, 2021).agg(F.count(F.lit(1)).alias("n"))

@@ -36,3 +36,14 @@ def test_models_report_has_every_section(spark):
     test = sorted((r["rank"], r["value"]) for r in rows if r["question"] == "city_from_district" and r["grp"] == "test")
     assert [k for k, _ in test] == [1, 2, 3, 4, 5]
     assert [v for _, v in test] == sorted(v for _, v in test)
+
+
+def test_census_report_counts_repeated_records_once(spark, tmp_path):
+    from popreg.sources.dump import write_dump
+
+    d = scale_dir("odd")
+    write_dump(read_table(spark, d, "citizens"), str(tmp_path / "dump"))
+    rows = reports.census_questions_from_dump(spark, str(tmp_path / "dump")).collect()
+    ratio = census.gender_ratio(spark, d).collect()[0]
+    got = {r["item"]: r["value"] for r in rows if r["question"] == "gender_ratio"}
+    assert (got["males"], got["females"]) == (ratio["males"], ratio["females"])
