@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,15 +35,16 @@ def apply_cluster_settings(spark: SparkSession) -> None:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "popreg") -> SparkSession:
+                  app_name: str = "popreg", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings every job in this library assumes.
 
     Adaptive execution stays on so that Spark re-plans joins from runtime
     sizes (broadcasting only what is proven small), coalesces small shuffle
     partitions and splits skewed ones.  Time zone is UTC because every
-    timestamp of the register and the benchmark is UTC.
+    timestamp of the register and the benchmark is UTC.  ``checkpoint_dir``
+    is the shared folder for intermediate tables (``spark.checkpoint.dir``).
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -54,26 +54,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and output tables of the jobs live
-    below it, so every executor of a cluster sees them.  When the setting is
-    absent and the session runs in local mode (tests), a fresh folder is made
-    and recorded in the session; on a cluster the setting is required.
+    Streaming checkpoints, lineage cuts and output tables of the jobs live
+    below it, so every executor of a cluster sees them.  Spark fixes the
+    setting when a session starts, so it cannot be chosen here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="popreg-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("This job writes intermediate tables: start the session with spark.checkpoint.dir set to a "
+                           "folder that all executors share, for example build_session(checkpoint_dir=...)")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
