@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from popreg.session import materialise
+
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "n") -> DataFrame:
     """Rows per key combination (partial aggregation runs before the shuffle)."""
@@ -51,7 +53,8 @@ def dense_index(df: DataFrame, order: Sequence[Column], index_col: str = "idx")
     over the cluster instead of ranking them in one task.
     """
     tag = "__part"
-    sorted_df = df.orderBy(*order).withColumn(tag, F.spark_partition_id())
+    # Written once: sorting again could cut the rows into other partitions.
+    sorted_df = materialise(df.orderBy(*order).withColumn(tag, F.spark_partition_id()), "sorted")
     counts = sorted_df.groupBy(tag).agg(F.count(F.lit(1)).alias("__rows"))
     # One row per partition of the sort: bounded by the partition count.
     offsets = counts.select(
@@ -75,7 +78,7 @@ def exclusive_prefix(df: DataFrame, order: Sequence[Column], value: str, out: st
     agg = F.min if how == "min" else F.max
     fold = F.least if how == "min" else F.greatest
     tag = "__part"
-    s = df.orderBy(*order).withColumn(tag, F.spark_partition_id())
+    s = materialise(df.orderBy(*order).withColumn(tag, F.spark_partition_id()), "sorted")
     local = agg(value).over(Window.partitionBy(tag).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
     per_part = s.groupBy(tag).agg(agg(value).alias("__pext"))
     # One row per partition of the sort: bounded by the partition count.

@@ -24,6 +24,25 @@ def test_dense_index_numbers_in_order_across_partitions(spark):
     assert [(r["value"], r["n"]) for r in by_idx] == want
 
 
+def test_numbering_with_further_columns_and_separate_partitions(spark):
+    from popreg.session import fresh_work_dir
+
+    df = spark.range(60_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        path = fresh_work_dir(spark, "numbered")
+        dense_index(df, [F.asc("key")]).write.parquet(path)
+        assert df.orderBy("key").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = spark.read.parquet(path).orderBy("key").select("idx").collect()
+    assert [r["idx"] for r in got] == list(range(60_000))
+
+
 def test_exclusive_prefix_min_and_max(spark):
     rnd = random.Random(5)
     rows = [(i, rnd.randint(0, 1000)) for i in range(3000)]
