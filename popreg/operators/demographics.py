@@ -258,13 +258,13 @@ HOUSEHOLD_KEY = ("address_city", "address_district", "neighborhood", "street_add
 def household_sizes(persons: DataFrame, key: tuple[str, ...] = HOUSEHOLD_KEY) -> DataFrame:
     """Distribution of persons per full address: (household_size, households, persons).
 
-    Persons sharing every address part (all non-null) form a household.  Both
+    Persons sharing every address part (none null or empty) form a household.  Both
     steps are grouped aggregates with partial aggregation, so an address
     shared by a large share of persons never gathers its rows in one task.
     """
     complete = persons
     for c in key:
-        complete = complete.filter(F.col(c).isNotNull())
+        complete = complete.filter(F.col(c) != "")
     sizes = count_by(complete, list(key), "household_size")
     return sizes.groupBy("household_size").agg(
         F.count(F.lit(1)).alias("households"), F.sum("household_size").cast("bigint").alias("persons"))
