@@ -118,7 +118,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     joined = docs.join(_sized(places), docs[doc_id].eqNullSafe(F.col("__id")), "left")
     split = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("__places"))
-    rest = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
+    # As the variable of an outer function the lines are split once, not for every line.
+    rest = F.transform(F.array(split), lambda lines: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))[0]
     return joined.withColumns({
         text: F.when(F.col("__places").isNull() | F.col(text).isNull(), F.col(text)).otherwise(rest),
         removed: F.coalesce(F.size("__places"), F.lit(0))}).drop("__id", "__places")
