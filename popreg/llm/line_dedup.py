@@ -9,10 +9,11 @@ shingle (a word is a run without white space).  The steps, all DataFrame functio
    signature before any shuffle.
 2. Banding: lines that agree in all ``ROWS`` values of a band are candidates.
    With a similarity of 0.8 a pair is missed less than once in a thousand.
+   A band value with more than ``PAIRS_UP_TO`` different lines does not list
+   their pairs: its lines are dealt anew by pairs, then triples of such
+   values, and each is compared with the first and the last line of its value.
 3. Every candidate pair is verified by the exact Jaccard similarity of the
-   whole sets.  In a band value with more than ``PAIRS_UP_TO`` different
-   lines, each line is compared with the first and the last of them instead
-   of with all others.
+   whole sets.
 4. Connected components of the verified links (Large-Star / Small-Star).
 
 Of each component the first occurrence in order of (doc_id, line) stays.
@@ -36,6 +37,8 @@ LEAST_CHARS = 20
 BANDS, ROWS = 10, 3
 AFTER = 12
 PAIRS_UP_TO = 64
+#: Band values that lines must share to be paired where all shorter combinations are crowded.
+MOST_BANDS = 3
 #: Tables of at most this many small rows are sent to every task instead of shuffling the texts to them.
 BROADCAST_ROWS = 1_000_000
 _SHINGLE = rf"(?=(\S++.{{0,{AFTER}}}+))\S++"
@@ -67,17 +70,33 @@ def candidates(lines: DataFrame) -> DataFrame:
     signatures = hashed.groupBy("line_id").agg(*minima)
     bands = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]) for b in range(BANDS)])
     banded = materialise(signatures.select("line_id", F.explode(bands).alias("band")), "line-bands")
-    groups = materialise(banded.groupBy("band").agg(
+    pairs, crowded = _paired(banded.select("line_id", F.col("band").alias("key"), F.col("band").alias("last")))
+    more = crowded.select("line_id", F.col("key").alias("band"))
+    for _ in range(1, MOST_BANDS):
+        if crowded.isEmpty():
+            break
+        # Pairs that share a value which is not crowded are listed already, so only crowded ones are combined.
+        longer = crowded.join(more, on="line_id").filter("band > last").select(
+            "line_id", F.xxhash64("key", "band").alias("key"), F.col("band").alias("last"))
+        found, crowded = _paired(materialise(longer, "line-bands"))
+        pairs = pairs.unionByName(found)
+    return pairs.distinct()
+
+
+def _paired(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (lo, hi) of lines with equal ``key``, and the rows whose key is too crowded to list all its pairs."""
+    groups = materialise(keyed.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).filter("n > 1"),
         "line-groups")
-    crowded = banded.join(groups.filter("n > 2"), on="band")
-    few = crowded.filter(F.col("n") <= PAIRS_UP_TO)
-    pairs = (few.select("band", F.col("line_id").alias("lo"))
-             .join(few.select("band", F.col("line_id").alias("hi")), on="band").filter("lo < hi").select("lo", "hi"))
-    ends = crowded.filter(F.col("n") > PAIRS_UP_TO)
+    members = materialise(keyed.join(groups.filter("n > 2"), on="key"), "line-members")
+    few = members.filter(F.col("n") <= PAIRS_UP_TO)
+    pairs = (few.select("key", F.col("line_id").alias("lo"))
+             .join(few.select("key", F.col("line_id").alias("hi")), on="key").filter("lo < hi").select("lo", "hi"))
+    crowded = members.filter(F.col("n") > PAIRS_UP_TO)
     return (groups.filter("n = 2").select("lo", "hi").unionByName(pairs)
-            .unionByName(ends.select("lo", F.col("line_id").alias("hi")).filter("lo < hi"))
-            .unionByName(ends.select(F.col("line_id").alias("lo"), "hi").filter("lo < hi")).distinct())
+            .unionByName(crowded.select("lo", F.col("line_id").alias("hi")).filter("lo < hi"))
+            .unionByName(crowded.select(F.col("line_id").alias("lo"), "hi").filter("lo < hi")),
+            crowded.select("line_id", "key", "last"))
 
 
 def links(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -76,6 +77,26 @@ def test_lines_that_nearly_repeat_are_removed(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_pairs_among_many_lines_of_one_form_equal_brute_force(spark):
+    r = random.Random(11)
+    form = words(8, 60).split()
+    lines = []
+    for i in range(300):  # forms filled in differently, each with a second copy that differs in two words
+        filled = [f"{w}{i}" if r.random() < 0.075 else w for w in form]
+        again = list(filled)
+        for place in r.sample(range(60), 2):
+            again[place] = f"other{i}"
+        lines += [" ".join(filled), " ".join(again)]
+    sets = [set(re.findall(line_dedup._SHINGLE, line)) for line in lines]
+    near = {(i, j) for j in range(len(lines)) for i in range(j)
+            if len(sets[i] & sets[j]) >= line_dedup.SIMILARITY * len(sets[i] | sets[j])}
+    assert len(near) >= 1000
+    numbered = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {(r.lo, r.hi) for r in line_dedup.links(numbered).collect()}
+    assert found <= near
+    assert len(found) >= 0.95 * len(near)
+
+
 def test_many_variants_of_one_line_are_one_component(spark):
     line = words(7, 60)
     docs = frame(spark, [(i, f"{line} {i}") for i in range(200)])
