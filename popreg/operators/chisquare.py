@@ -9,10 +9,11 @@ rows x columns table is ever built, and no row is expanded per person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popreg.functions.stats import chi_square_upper_tail
+from popreg.session import materialise
 
 
 def chi_square_independence(cells: DataFrame, a: str, b: str, weight: str = "n") -> DataFrame:
@@ -22,16 +23,17 @@ def chi_square_independence(cells: DataFrame, a: str, b: str, weight: str = "n")
     ``a`` or ``b`` are categories of their own.
     """
     c = cells.select(F.col(a).alias("__a"), F.col(b).alias("__b"), F.col(weight).cast("double").alias("__o"))
-    # Marginals as windowed sums over the observed cells: the cells are read
-    # once, and a category (null included) is one window partition.
-    joined = (c.withColumn("__r", F.sum("__o").over(Window.partitionBy("__a")))
-              .withColumn("__c", F.sum("__o").over(Window.partitionBy("__b"))))
-    totals = joined.agg(
-        F.sum("__o").alias("n"),
-        F.sum(F.col("__o") * F.col("__o") / (F.col("__r") * F.col("__c"))).alias("s"),
-        F.count_distinct(F.coalesce(F.col("__a").cast("string"), F.lit("\u0000null"))).alias("n_a"),
-        F.count_distinct(F.coalesce(F.col("__b").cast("string"), F.lit("\u0000null"))).alias("n_b"),
-    )
+    # Marginals are grouped sums joined back, so a category's cells need not meet in one task.
+    c = materialise(c, "cells")
+    rows = c.groupBy(F.col("__a").alias("__ka")).agg(F.sum("__o").alias("__r"))
+    columns = c.groupBy(F.col("__b").alias("__kb")).agg(F.sum("__o").alias("__c"))
+    joined = (c.join(rows, F.col("__a").eqNullSafe(F.col("__ka")))
+              .join(columns, F.col("__b").eqNullSafe(F.col("__kb"))))
+    parts = (joined.agg(F.sum("__o").alias("n"),
+                        F.sum(F.col("__o") * F.col("__o") / (F.col("__r") * F.col("__c"))).alias("s"))
+             .unionByName(rows.agg(F.count(F.lit(1)).alias("n_a")), allowMissingColumns=True)
+             .unionByName(columns.agg(F.count(F.lit(1)).alias("n_b")), allowMissingColumns=True))
+    totals = parts.agg(*[F.max(name).alias(name) for name in ("n", "s", "n_a", "n_b")])
     dof = ((F.col("n_a") - 1) * (F.col("n_b") - 1)).cast("bigint")
     stat = F.greatest(F.col("n") * F.col("s") - F.col("n"), F.lit(0.0))
     return totals.select(

@@ -3,17 +3,19 @@
 The winning record of a uid is the one with the greatest extract time, then
 line number, then file name.  Delivery time never matters, so a file that
 arrives late with an older extract cannot override a newer one, and a
-redelivered file (identical lines) changes nothing.  The merge is one
-aggregation keyed by uid over the union of snapshot rows and change records:
-``max_by`` on (is_change, extracted_at, line_no, file_name) picks the
-snapshot row when no change exists and the newest change otherwise.  Spark
-partially aggregates before the shuffle, and uids spread evenly, so the merge
-is a single balanced shuffle whatever the arrival order; running it again on
-its own output plus the same files gives the same rows.
+redelivered file (identical lines) changes nothing.  The change records are
+reduced to one winner per uid; the merged register is every snapshot row
+without a winner, plus the winners.  So only the changes are ranked, never the
+register, and running the merge again on its own output plus the same files
+gives the same rows.
+
+Snapshots may hold exact copies of a row; every function here counts them once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,37 +27,33 @@ from popreg.sources.tables import CITIZEN_TEXT_COLUMNS
 _ORDER = ("extracted_at", "line_no", "file_name")
 
 
-def winning_changes(records: DataFrame) -> DataFrame:
-    """One row per uid: the winning change record's 16 text fields."""
-    payload = F.struct(*[F.col(c) for c in CITIZEN_TEXT_COLUMNS])
+def winning_changes(records: DataFrame, columns: Sequence[str] = CITIZEN_TEXT_COLUMNS) -> DataFrame:
+    """One row per uid: the given text fields of its winning change record."""
+    payload = F.struct(*[F.col(c) for c in columns])
     order = F.struct(*[F.col(c) for c in _ORDER])
     return (records.groupBy("uid").agg(F.max_by(payload, order).alias("w"))
-            .select("uid", *[F.col(f"w.{c}").alias(c) for c in CITIZEN_TEXT_COLUMNS]))
+            .select("uid", *[F.col(f"w.{c}").alias(c) for c in columns]))
 
 
 def merge_snapshot(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """The snapshot with every uid's winning change applied and new uids inserted."""
-    text = CITIZEN_TEXT_COLUMNS
-    base = snapshot.select("uid", *text, F.lit(0).alias("is_change"),
-                           F.lit(None).cast("timestamp").alias("extracted_at"),
-                           F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("file_name"))
-    changes = records.select("uid", *text, F.lit(1).alias("is_change"), *_ORDER)
-    payload = F.struct(*[F.col(c) for c in text])
-    order = F.struct(F.col("is_change"), *[F.col(c) for c in _ORDER])
-    return (base.unionByName(changes).groupBy("uid").agg(F.max_by(payload, order).alias("w"))
-            .select("uid", *[F.col(f"w.{c}").alias(c) for c in text]))
-
-
-def changed_persons(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """Snapshot uids that have a winning change: old_* and new_* of every text field.
-
-    Only uids with a change can differ, so the comparison joins the winners
-    (one row per changed uid) to the de-duplicated snapshot on uid.
-    """
     winners = winning_changes(records)
-    old = snapshot.select("uid", *[F.col(c).alias(f"old_{c}") for c in CITIZEN_TEXT_COLUMNS])
-    new = winners.select("uid", *[F.col(c).alias(f"new_{c}") for c in CITIZEN_TEXT_COLUMNS])
-    return old.join(new, on="uid", how="inner")
+    unchanged = (snapshot.select("uid", *CITIZEN_TEXT_COLUMNS)
+                 .join(winners.select("uid"), on="uid", how="left_anti").distinct())
+    return unchanged.unionByName(winners)
+
+
+def changed_persons(snapshot: DataFrame, records: DataFrame,
+                    columns: Sequence[str] = CITIZEN_TEXT_COLUMNS, new_only: Sequence[str] = ()) -> DataFrame:
+    """Snapshot uids that have a winning change: old_* and new_* of ``columns``, new_* of ``new_only``.
+
+    Only uids with a change can differ, so the snapshot's rows meet the
+    winners first and copies are removed from what is left.
+    """
+    old = snapshot.select("uid", *[F.col(c).alias(f"old_{c}") for c in columns])
+    changed = [*columns, *new_only]
+    new = winning_changes(records, changed).select("uid", *[F.col(c).alias(f"new_{c}") for c in changed])
+    return old.join(new, on="uid").distinct()
 
 
 def _differs(column: str):
@@ -83,7 +81,7 @@ def field_changes(changed: DataFrame) -> DataFrame:
 
 def new_registrations(snapshot: DataFrame, records: DataFrame, city: str = "reg_city") -> DataFrame:
     """New uids (in the changes, not the snapshot) per registration city of their winning record."""
-    new = winning_changes(records).join(snapshot.select("uid"), on="uid", how="left_anti")
+    new = winning_changes(records, [city]).join(snapshot.select("uid"), on="uid", how="left_anti")
     return new.groupBy(city).agg(F.count(F.lit(1)).alias("new_persons"))
 
 
@@ -97,8 +95,10 @@ def file_summary(raw: DataFrame, snapshot_uids: DataFrame) -> DataFrame:
     uid = F.when(F.col("reason").isNull(), F.get(F.col("fields"), 0).cast("bigint"))
     tagged = lines.select("file_name", "delivered_at", "reason", uid.alias("uid"))
     known = snapshot_uids.select("uid").distinct().withColumn("known", F.lit(True))
-    joined = tagged.join(known, on="uid", how="left")
     accepted = F.col("reason").isNull()
+    # Quarantined lines have no uid: they are counted without the join, where they would all meet in one task.
+    joined = (tagged.filter(accepted).join(known, on="uid", how="left")
+              .unionByName(tagged.filter(~accepted), allowMissingColumns=True))
     return joined.groupBy("file_name", "delivered_at").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(accepted).alias("accepted"),

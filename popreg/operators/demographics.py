@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from popreg.functions import birth
 from popreg.operators.ranking import by_count_then_key, count_by, top_k, top_k_per_group
+from popreg.session import materialise
 
 MALE = "E"
 FEMALE = "K"
@@ -48,21 +49,17 @@ def restrict_to_top_cities(persons: DataFrame, top: DataFrame, city: str = "reg_
 def ranked_in_top_cities(persons: DataFrame, n: int, key: str, k: int, city: str = "reg_city") -> DataFrame:
     """The k commonest ``key`` values in each of the n most populous cities, null keys ranked last.
 
-    One pass over the persons: counts per (city, key) give both each
-    city's population (a windowed sum) and its top k keys (a windowed rank),
-    so at most k rows per city remain; the n largest cities are then ranked
-    over those city-level rows (k per city), not over persons.
+    The persons are counted once per (city, key).  The n largest cities come
+    from grouped sums of these counts and are broadcast (at most n rows); the
+    rank filter then keeps k keys of a city in each task before they meet.
     Columns: city_rank, city, rank, key, n.
     """
-    counts = count_by(persons, [city, key])
-    per_city = Window.partitionBy(city)
-    ranked = (counts.withColumn("population", F.sum("n").over(per_city))
-              .withColumn("rank", F.row_number().over(per_city.orderBy(*by_count_then_key("n", key))))
-              .filter(F.col("rank") <= k))
-    # City-level rows only (at most k per city): a global ranking of cities.
-    city_order = Window.orderBy(F.desc("population"), F.asc_nulls_last(city))
-    return (ranked.withColumn("city_rank", F.dense_rank().over(city_order))
-            .filter(F.col("city_rank") <= n)
+    counts = materialise(count_by(persons, [city, key]), "city-counts")
+    largest = top_k(counts.groupBy(city).agg(F.sum("n").alias("population")),
+                    [F.desc("population"), F.asc_nulls_last(city)], n, "city_rank")
+    small = F.broadcast(largest.select(F.col(city).alias("__city"), "city_rank"))
+    ranked = top_k_per_group(counts, [city], by_count_then_key("n", key), k)
+    return (ranked.join(small, F.col(city).eqNullSafe(F.col("__city")))
             .select("city_rank", F.col(city).alias("city"), "rank", key, "n"))
 
 

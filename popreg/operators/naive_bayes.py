@@ -79,6 +79,7 @@ class NaiveBayesModel:
     prior_sum: float
     k: int
     ranked: DataFrame | None = None
+    counts: DataFrame | None = None  # the checkpointed counts of a model fitted in this session
 
 
 def _materialise(df: DataFrame, model_dir: str | None, name: str) -> DataFrame:
@@ -145,7 +146,7 @@ def fit(counts: DataFrame, feature: str, label: str, k: int = 5,
     z0 = float(totals["zero_mass"] or 0.0) * smoothing / denom
     prior_sum = float(totals["prior_mass"] or 0.0) / denom
     return NaiveBayesModel(feature, label, features, labels, classes, cells, n_train, n_classes,
-                           n_slots, z0, top_zero, top_prior, prior_sum, k)
+                           n_slots, z0, top_zero, top_prior, prior_sum, k, counts=counts)
 
 
 def _best_of(rows, kind: str) -> list:

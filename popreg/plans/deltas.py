@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from popreg.operators import deltas as ops
-from popreg.operators import persons as P
 from popreg.session import fresh_work_dir
 from popreg.sources import read_table
 from popreg.sources import deltas as src
-from popreg.sources.tables import CITIZEN_COLUMNS, table_path
+from popreg.sources.tables import CITIZEN_COLUMNS, CITIZEN_TEXT_COLUMNS, table_path
 
 
 def ingest_changes(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def _records(spark, data_dir) -> DataFrame:
 
 
 def _snapshot(spark, data_dir) -> DataFrame:
-    return P.distinct_persons(read_table(spark, data_dir, "citizens"))
+    return read_table(spark, data_dir, "citizens")
 
 
 def ingest_register_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +76,14 @@ def upsert_register_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surname_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons whose surname the merge changed."""
-    return ops.surname_changes(ops.changed_persons(_snapshot(spark, data_dir), _records(spark, data_dir)))
+    return ops.surname_changes(ops.changed_persons(
+        _snapshot(spark, data_dir), _records(spark, data_dir), ["last_name"], ["gender"]))
 
 
 def address_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons whose address city the merge changed."""
-    return ops.address_moves(ops.changed_persons(_snapshot(spark, data_dir), _records(spark, data_dir)))
+    return ops.address_moves(ops.changed_persons(
+        _snapshot(spark, data_dir), _records(spark, data_dir), ["address_city"], ["address_district"]))
 
 
 def delta_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,18 @@ def quarantined_delta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_change_lines(_raw(spark, data_dir))[1]
 
 
+def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The register as :func:`export_citizens` wrote it, equal in every column.
+
+    A folder name cannot hold an empty city, so Spark reads it back as null;
+    a registration city is never null, so every such null is an empty city.
+    """
+    schema = T.StructType([T.StructField("uid", T.LongType()),
+                           *[T.StructField(c, T.StringType()) for c in CITIZEN_TEXT_COLUMNS]])
+    back = spark.read.schema(schema).parquet(out_dir)
+    return back.withColumn("reg_city", F.coalesce("reg_city", F.lit(""))).select(*CITIZEN_COLUMNS)
+
+
 def export_citizens(spark: SparkSession, snapshot_path: str, out_dir: str) -> DataFrame:
     """Write the de-duplicated snapshot partitioned by registration city; rows per city.
 
@@ -124,8 +138,7 @@ def export_citizens(spark: SparkSession, snapshot_path: str, out_dir: str) -> Da
     snapshot = spark.read.parquet(snapshot_path).select(*CITIZEN_COLUMNS).distinct()
     (snapshot.hint("rebalance", "reg_city")
      .write.mode("overwrite").partitionBy("reg_city").parquet(out_dir))
-    back = spark.read.schema(snapshot.schema).parquet(out_dir)
-    return back.groupBy("reg_city").agg(F.count(F.lit(1)).alias("rows_written"))
+    return read_export(spark, out_dir).groupBy("reg_city").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def export_citizens_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from popreg.operators import demographics as demo
 from popreg.operators import naive_bayes as nb
 from popreg.operators import persons as P
 from popreg.operators import trend
-from popreg.session import fresh_work_dir
+from popreg.operators.ranking import count_by
+from popreg.session import fresh_work_dir, materialise
 from popreg.sources import read_table
 
 TOP_K = 5
@@ -30,9 +31,10 @@ def model_rows(spark: SparkSession, data_dir: str, feature: str, label: str) ->
 
 def fit_model(spark: SparkSession, data_dir: str, feature: str, label: str, k: int = TOP_K,
               model_dir: str | None = None):
+    """The rows a classifier is fitted on, their checkpointed counts and the model."""
     rows = model_rows(spark, data_dir, feature, label)
-    counts = nb.aggregate_rows(rows, feature, label)
-    return rows, counts, nb.fit(counts, feature, label, k, model_dir=model_dir)
+    model = nb.fit(nb.aggregate_rows(rows, feature, label), feature, label, k, model_dir=model_dir)
+    return rows, model.counts, model
 
 
 _VALID_AND_TEST = [("valid", [1]), ("test", list(range(1, TOP_K + 1)))]
@@ -67,17 +69,20 @@ def _city_model(spark, data_dir):
     return fit_model(spark, data_dir, "address_district", "address_city")
 
 
+def _district_index(rows: DataFrame) -> DataFrame:
+    return nb.index_values(count_by(rows, ["address_district"]), "address_district")
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered vocabulary of address districts (value, n, idx)."""
-    _, _, model = _city_model(spark, data_dir)
-    return model.features
+    return _district_index(model_rows(spark, data_dir, "address_district", "address_city"))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's district as a slot of a one-hot vector; the last index is all zeros."""
-    rows, _, model = _city_model(spark, data_dir)
-    size = model.n_slots
-    vocab = model.features.select(F.col("value").alias("address_district"), "idx")
+    rows = model_rows(spark, data_dir, "address_district", "address_city")
+    vocab = materialise(_district_index(rows).select(F.col("value").alias("address_district"), "idx"), "districts")
+    size = vocab.agg(F.max("idx")).first()[0] or 0
     return (rows.join(vocab, on="address_district")
             .select("uid", "address_district", "idx",
                     F.when(F.col("idx") < size, F.col("idx")).alias("slot"),

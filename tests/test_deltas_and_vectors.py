@@ -105,6 +105,20 @@ def test_export_reads_back_and_replaces(spark, tmp_path):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
+def test_export_keeps_empty_cities(spark, tmp_path):
+    rows = [(1, *["x"] * 8, "", *["y"] * 7), (1, *["x"] * 8, "", *["y"] * 7), (2, *[None] * 8, "IĞDIR", *[""] * 7)]
+    schema = "uid long, " + ", ".join(f"{c} string" for c in CITIZEN_COLUMNS[1:])
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "register"))
+    counts = jobs.export_citizens(spark, str(tmp_path / "register"), str(tmp_path / "export")).collect()
+    assert sorted(map(tuple, counts)) == [("", 1), ("IĞDIR", 1)]
+    assert sorted(map(tuple, jobs.read_export(spark, str(tmp_path / "export")).collect())) == rows[1:]
+
+
+def test_surname_changes_read_only_what_they_compare(spark):
+    plan = jobs.surname_changes(spark, scale_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<uid:bigint,last_name:string>" in plan
+
+
 def test_slow_outliers_against_exact_medians(spark):
     import statistics
 
