@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popreg.functions.stats import chi_square_upper_tail
-from popreg.session import materialise
 
 
 def chi_square_independence(cells: DataFrame, a: str, b: str, weight: str = "n") -> DataFrame:
@@ -24,7 +23,6 @@ def chi_square_independence(cells: DataFrame, a: str, b: str, weight: str = "n")
     """
     c = cells.select(F.col(a).alias("__a"), F.col(b).alias("__b"), F.col(weight).cast("double").alias("__o"))
     # Marginals are grouped sums joined back, so a category's cells need not meet in one task.
-    c = materialise(c, "cells")
     rows = c.groupBy(F.col("__a").alias("__ka")).agg(F.sum("__o").alias("__r"))
     columns = c.groupBy(F.col("__b").alias("__kb")).agg(F.sum("__o").alias("__c"))
     joined = (c.join(rows, F.col("__a").eqNullSafe(F.col("__ka")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from popreg.functions import birth
 from popreg.operators.ranking import by_count_then_key, count_by, top_k, top_k_per_group
-from popreg.session import materialise
 
 MALE = "E"
 FEMALE = "K"
@@ -49,12 +48,12 @@ def restrict_to_top_cities(persons: DataFrame, top: DataFrame, city: str = "reg_
 def ranked_in_top_cities(persons: DataFrame, n: int, key: str, k: int, city: str = "reg_city") -> DataFrame:
     """The k commonest ``key`` values in each of the n most populous cities, null keys ranked last.
 
-    The persons are counted once per (city, key).  The n largest cities come
+    The persons are counted per (city, key), in one shuffle that both branches use.  The n largest cities come
     from grouped sums of these counts and are broadcast (at most n rows); the
     rank filter then keeps k keys of a city in each task before they meet.
     Columns: city_rank, city, rank, key, n.
     """
-    counts = materialise(count_by(persons, [city, key]), "city-counts")
+    counts = count_by(persons, [city, key])
     largest = top_k(counts.groupBy(city).agg(F.sum("n").alias("population")),
                     [F.desc("population"), F.asc_nulls_last(city)], n, "city_rank")
     small = F.broadcast(largest.select(F.col(city).alias("__city"), "city_rank"))
