@@ -1,19 +1,18 @@
 """Fuzzy line deduplication: one line stays of all that are nearly the same.
 
-Lines are compared as sets of character shingles: from the start of each word
-to ``AFTER`` characters beyond its end, so every character is in some
-shingle (a word is a run without white space).  The steps, all DataFrame functions:
+Lines are compared as sets of character shingles: every run of ``SHINGLE``
+characters, white space included, so lines of all scripts are compared alike.
+A shingle is known by its 64-bit hash.  The steps, all DataFrame functions:
 
 1. MinHash signatures: for ``BANDS * ROWS`` hash functions the smallest value
    over a line's shingles.  A line that occurs many times is reduced to one
    signature before any shuffle.
 2. Banding: lines that agree in all ``ROWS`` values of a band are candidates.
    With a similarity of 0.8 a pair is missed less than once in a thousand.
-   A band value with more than ``PAIRS_UP_TO`` different lines does not list
-   their pairs: its lines are dealt anew by pairs, then triples of such
-   values, and each is compared with the first and the last line of its value.
-3. Every candidate pair is verified by the exact Jaccard similarity of the
-   whole sets.
+3. Verification by the Jaccard similarity of the whole sets.  Each line is
+   first compared with the smallest line id of each of its band values, which
+   connects most lines of a large group; then all pairs of candidates that are not
+   connected yet are compared, in blocks of ``BLOCK`` lines.
 4. Connected components of the verified links (Large-Star / Small-Star).
 
 Of each component the first occurrence in order of (doc_id, line) stays.
@@ -34,18 +33,27 @@ from popreg.session import materialise
 
 SIMILARITY = 0.8
 LEAST_CHARS = 20
-BANDS, ROWS = 10, 3
-AFTER = 12
-PAIRS_UP_TO = 64
-#: Band values that lines must share to be paired where all shorter combinations are crowded.
-MOST_BANDS = 3
+BANDS, ROWS = 14, 4
+SHINGLE = 5
+#: Lines of a band value that one group of a join compares with all its others.
+BLOCK = 4096
 #: Tables of at most this many small rows are sent to every task instead of shuffling the texts to them.
 BROADCAST_ROWS = 1_000_000
-_SHINGLE = rf"(?=(\S++.{{0,{AFTER}}}+))\S++"
+
+
+def _places(coded: Column) -> Column:
+    """Where shingles start in a line of four bytes a character."""
+    return F.sequence(F.lit(0), F.greatest((F.length(coded) / 4).cast("int") - SHINGLE, F.lit(0)))
+
+
+def _shingle(coded: Column, place: Column) -> Column:
+    return F.xxhash64(F.substring(coded, place * 4 + 1, F.lit(4 * SHINGLE)))
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+    # As the variable of an outer function the line is encoded once, not for every shingle.
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), lambda coded: F.transform(
+        _places(coded), lambda place: _shingle(coded, place)))[0])
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -60,55 +68,74 @@ def _sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (lo, hi) of different lines that agree in a band."""
-    hashed = lines.select("line_id", F.explode(_shingles(F.col("line"))).alias("shingle")).select(
-        "line_id", F.xxhash64("shingle").alias("h"))
+def _banded(lines: DataFrame) -> DataFrame:
+    """(line_id, band): the band values of every line."""
+    coded = lines.select("line_id", F.encode("line", "UTF-32").alias("coded"))
+    hashed = coded.select("line_id", "coded", F.explode(_places(F.col("coded"))).alias("place")).select(
+        "line_id", _shingle(F.col("coded"), F.col("place")).alias("h"))
     # The order of h XOR c is another random order for every constant c.
     minima = [F.min(F.shiftright(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i))), 32).cast("int")).alias(f"m{i}")
               for i in range(BANDS * ROWS)]
     signatures = hashed.groupBy("line_id").agg(*minima)
     bands = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]) for b in range(BANDS)])
-    banded = materialise(signatures.select("line_id", F.explode(bands).alias("band")), "line-bands")
-    pairs, crowded = _paired(banded.select("line_id", F.col("band").alias("key"), F.col("band").alias("last")))
-    more = crowded.select("line_id", F.col("key").alias("band"))
-    for _ in range(1, MOST_BANDS):
-        if crowded.isEmpty():
-            break
-        # Pairs that share a value which is not crowded are listed already, so only crowded ones are combined.
-        longer = crowded.join(more, on="line_id").filter("band > last").select(
-            "line_id", F.xxhash64("key", "band").alias("key"), F.col("band").alias("last"))
-        found, crowded = _paired(materialise(longer, "line-bands"))
-        pairs = pairs.unionByName(found)
-    return pairs.distinct()
-
-
-def _paired(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (lo, hi) of lines with equal ``key``, and the rows whose key is too crowded to list all its pairs."""
-    groups = materialise(keyed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).filter("n > 1"),
-        "line-groups")
-    members = materialise(keyed.join(groups.filter("n > 2"), on="key"), "line-members")
-    few = members.filter(F.col("n") <= PAIRS_UP_TO)
-    pairs = (few.select("key", F.col("line_id").alias("lo"))
-             .join(few.select("key", F.col("line_id").alias("hi")), on="key").filter("lo < hi").select("lo", "hi"))
-    crowded = members.filter(F.col("n") > PAIRS_UP_TO)
-    return (groups.filter("n = 2").select("lo", "hi").unionByName(pairs)
-            .unionByName(crowded.select("lo", F.col("line_id").alias("hi")).filter("lo < hi"))
-            .unionByName(crowded.select(F.col("line_id").alias("lo"), "hi").filter("lo < hi")),
-            crowded.select("line_id", "key", "last"))
-
-
-def links(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Edges (hi, lo) between different lines of at least the given Jaccard similarity."""
-    pairs = materialise(candidates(lines), "line-pairs")
-    wanted = materialise(pairs.select(F.explode(F.array("lo", "hi")).alias("line_id")).distinct(), "line-wanted")
-    sets = materialise(lines.join(_sized(wanted), on="line_id", how="left_semi").dropDuplicates(["line_id"])
-                       .select("line_id", F.array_distinct(_shingles(F.col("line"))).alias("own")), "line-sets")
-    both = (pairs.join(sets.select(F.col("line_id").alias("lo"), F.col("own").alias("a")), on="lo")
-            .join(sets.select(F.col("line_id").alias("hi"), F.col("own").alias("b")), on="hi"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.filter(shared >= similarity * (F.size("a") + F.size("b") - shared)).select("hi", "lo")
+    return signatures.select("line_id", F.explode(bands).alias("band"))
+
+
+def _similar(a: Column, b: Column, similarity: float) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return ((F.size(a) >= similarity * F.size(b)) & (F.size(b) >= similarity * F.size(a))
+            & (shared >= similarity * (F.size(a) + F.size(b) - shared)))
+
+
+def links(lines: DataFrame, similarity: float = SIMILARITY, connecting: bool = False) -> DataFrame:
+    """Edges (hi, lo) between different lines of at least the given Jaccard similarity.
+
+    With ``connecting``, edges between lines that others connect may be left out.
+    """
+    banded = materialise(_banded(lines), "line-bands")
+    groups = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo")).filter("n > 1")
+    members = materialise(banded.join(materialise(groups, "line-groups"), on="band"), "line-members")
+    texts = materialise(lines.join(_sized(materialise(members.select("line_id").distinct(), "line-wanted")),
+                                   on="line_id", how="left_semi").dropDuplicates(["line_id"]).select("line_id", "line"),
+                        "line-texts")
+    pairs = members.filter("lo < line_id").select("lo", F.col("line_id").alias("hi")).distinct()
+    both = (pairs.join(texts.select(F.col("line_id").alias("lo"), F.col("line").alias("a")), on="lo")
+            .join(texts.select(F.col("line_id").alias("hi"), F.col("line").alias("b")), on="hi"))
+    # As fields of an outer function's variable both sets are made once.
+    sets = F.array(F.struct(_shingles(F.col("a")).alias("a"), _shingles(F.col("b")).alias("b")))
+    found = materialise(both.filter(F.exists(sets, lambda x: _similar(x.a, x.b, similarity))).select("hi", "lo"),
+                        "line-links")
+    parts = members.filter("n > 2").select("line_id", "band", F.col("line_id").alias("part"))
+    if connecting:
+        known = components_of_edges(found).withColumnRenamed("id", "line_id")
+        parts = parts.join(known, on="line_id", how="left").select(
+            "line_id", "band", F.coalesce("component", "part").alias("part"))
+    return found.unionByName(_between_parts(materialise(parts, "line-parts"), texts, similarity)).distinct()
+
+
+def _between_parts(parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Edges (hi, lo) between all similar lines that share a band value but not their ``part``."""
+    # Of two lines in different parts, one at least is outside the largest part of their band value.
+    sizes = (parts.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
+             .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("n"),
+                  F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
+    unsettled = materialise(parts.join(sizes, on="band").select(
+        "line_id", "band", "part", (F.col("part") != F.col("largest")).alias("outside"),
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "line-unsettled")
+    bands = unsettled.groupBy("line_id").agg(F.collect_set("band").alias("bands"))
+    lines = unsettled.join(bands.join(texts, on="line_id"), on="line_id")
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        # Texts are a fraction of their sets, so the sets are made after the shuffle.
+        return rows.withColumn("block", block).repartition("band", "block").withColumn("own", _shingles(F.col("line")))
+
+    a = dealt(lines, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
+    b = dealt(lines.filter("outside"), F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).alias("b")
+    once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.block") == F.col("b.block"))
+                  & (F.col("a.part") != F.col("b.part")) & (~F.col("a.outside") | (F.col("a.line_id") < F.col("b.line_id")))
+                  & once & _similar(F.col("a.own"), F.col("b.own"), similarity)).select(
+        F.greatest("a.line_id", "b.line_id").alias("hi"), F.least("a.line_id", "b.line_id").alias("lo"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -116,7 +143,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """(doc_id, places): the lines of each document, counted from 0, that repeat an earlier line."""
     lines = _lines(docs, doc_id, text)
     places = materialise(lines.select("doc_id", "place", "line_id"), "line-places")
-    parts = components_of_edges(links(lines, similarity)).withColumnRenamed("id", "line_id")
+    parts = components_of_edges(links(lines, similarity, connecting=True)).withColumnRenamed("id", "line_id")
     seen = places.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
     root = F.coalesce("component", "line_id")
     known = materialise(seen.join(parts, on="line_id", how="left").withColumn("root", root)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 import pytest
 import xxhash
@@ -66,6 +65,19 @@ def test_simhash_keeps_one_of_each_group(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def shingles(line):
+    return {line[i:i + 5] for i in range(len(line) - 4)}
+
+
+def test_lines_with_one_changed_letter_are_removed(spark):
+    r = random.Random(21)
+    lines = [words(30 + n, n) for n in range(10, 26)]
+    lines.append("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(60)))  # a script without spaces
+    changed = [line[:len(line) // 2] + "x" + line[len(line) // 2 + 1:] for line in lines]
+    docs = frame(spark, [(1, "\n".join(lines)), (2, "\n".join(changed))])
+    assert {r.doc_id: r.lines_removed for r in line_dedup.dedup_lines(docs).collect()} == {1: 0, 2: len(lines)}
+
+
 def test_lines_that_nearly_repeat_are_removed(spark):
     line = words(4, 40)
     near = line.replace(line.split()[20], "changed")
@@ -87,7 +99,7 @@ def test_pairs_among_many_lines_of_one_form_equal_brute_force(spark):
         for place in r.sample(range(60), 2):
             again[place] = f"other{i}"
         lines += [" ".join(filled), " ".join(again)]
-    sets = [set(re.findall(line_dedup._SHINGLE, line)) for line in lines]
+    sets = [shingles(line) for line in lines]
     near = {(i, j) for j in range(len(lines)) for i in range(j)
             if len(sets[i] & sets[j]) >= line_dedup.SIMILARITY * len(sets[i] | sets[j])}
     assert len(near) >= 1000
@@ -97,6 +109,28 @@ def test_pairs_among_many_lines_of_one_form_equal_brute_force(spark):
     assert len(found) >= 0.95 * len(near)
 
 
+def test_components_among_many_lines_of_one_form_equal_brute_force(spark):
+    r = random.Random(12)
+    form = words(9, 60).split()
+    lines = []
+    for i in range(400):  # every sixth word is filled in, so few lines are similar but most share a band value
+        filled = [words(1000 * i + k, 1) if r.random() < 0.16 else w for k, w in enumerate(form)]
+        again = list(filled)
+        again[r.randrange(60)] = words(10**6 + i, 1)
+        lines += [" ".join(filled), " ".join(again)]
+    sets = [shingles(line) for line in lines]
+    root = list(range(len(lines)))
+    for j in range(len(lines)):
+        for i in range(j):
+            if root[i] != root[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    assert len(set(root)) > 100
+    numbered = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = components_of_edges(line_dedup.links(numbered, connecting=True)).collect()
+    assert {r.id: r.component for r in found} == {i: x for i, x in enumerate(root) if i != x}
+
+
 def test_many_variants_of_one_line_are_one_component(spark):
     line = words(7, 60)
     docs = frame(spark, [(i, f"{line} {i}") for i in range(200)])
