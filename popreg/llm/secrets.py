@@ -7,8 +7,9 @@ long, mix letters with digits and stand shortly after a word such as ``key``
 or ``auth``.  A candidate is measured by its marginal compressed size: the
 bytes that zstandard needs for it when primed with a dictionary of the text
 around it and of common identifiers.  Names, paths and numbers that recur in
-the text compress well; a random key does not.  Candidates that keep
-``LEAST_NOVELTY`` of their length are reported as ``novel``.  The same measure
+the text compress well; a random key does not.  Candidates that need at least
+``LEAST_NOVELTY`` of the bytes of a random string of the same length and
+alphabet are reported as ``novel``.  The same measure
 is given for the spans of fixed form, which are always reported.
 
 Positions count code points; ends are exclusive.  Defined results for odd
@@ -18,8 +19,11 @@ texts are scanned whole; further columns are kept.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -40,6 +44,11 @@ client_id client_secret session_id request_id created_at updated_at config.setti
 version 1.0.0 release 2020-01-01T00:00:00Z -----BEGIN CERTIFICATE----- -----END PRIVATE KEY----- /usr/local/bin/
 """
 LEAST_NOVELTY = 0.9
+#: Alphabets of random strings, the smallest first; the last one stands for all others.
+ALPHABETS = (string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_uppercase + "234567",
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_letters + "+/")
+_SAMPLES = 16
 _SURROUNDING = 256
 _REACH = 48
 
@@ -63,17 +72,31 @@ class Span(NamedTuple):
     novelty: float
 
 
+def _added_bytes(value: str, around: str) -> int:
+    """Marginal compressed bytes of ``value`` for a compressor that knows the identifiers and ``around``."""
+    primed = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8", "replace"),
+                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
+    return len(compressor.compress(value.encode("utf-8", "replace"))) - len(compressor.compress(b""))
+
+
+@lru_cache(1 << 14)
+def _random_bytes(length: int, alphabet: str) -> int:
+    """The fewest bytes that some random strings need: from a certain length on, fewer than they have characters."""
+    r = random.Random(length)
+    return min(_added_bytes("".join(r.choices(alphabet, k=length)), "") for _ in range(_SAMPLES))
+
+
 def novelty(text: str, start: int, end: int) -> float:
-    """Marginal compressed bytes of ``text[start:end]``, as a share of its length.
+    """Marginal compressed bytes of ``text[start:end]``, as a share of what a random string of its kind needs.
 
     The compressor knows the identifiers and the text on both sides.
     """
+    value = text[start:end]
     around = text[max(0, start - _SURROUNDING):start] + "\n" + text[end:end + _SURROUNDING]
-    primed = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8", "replace"),
-                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
-    value = text[start:end].encode("utf-8", "replace")
-    return min(1.0, (len(compressor.compress(value)) - len(compressor.compress(b""))) / max(1, len(value)))
+    used = set(value) - set("=._~-")
+    alphabet = next((x for x in ALPHABETS if used <= set(x)), ALPHABETS[-1])
+    return min(1.0, _added_bytes(value, around) / max(1, _random_bytes(len(value), alphabet)))
 
 
 def _of_fixed_form(text: str) -> list[tuple[int, int, int]]:
@@ -87,10 +110,12 @@ def scan(text: str | None) -> list[Span]:
     """All spans of one text, by start and then in the order of ``KINDS``."""
     text = text or ""
     spans = [Span(KINDS[kind], start, end, novelty(text, start, end)) for start, kind, end in _of_fixed_form(text)]
-    fixed = [(s.start, s.end) for s in spans]
+    # A short run of digits inside a long value does not stand for the value.
+    fixed = [(s.start, s.end, s.end - s.start if s.kind == "hex" else 0) for s in spans]
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if not _MIXED.match(m[0]) or any(start < b and a < end for a, b in fixed):
+        if not _MIXED.match(m[0]) or any(
+                start < b and a < end and (not run or 2 * run >= end - start) for a, b, run in fixed):
             continue
         before = text[max(0, start - _REACH):start].rpartition("\n")[2]
         if _SENSITIVE.search(before) and (value := novelty(text, start, end)) >= LEAST_NOVELTY:
