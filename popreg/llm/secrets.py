@@ -4,7 +4,8 @@ Three kinds of secret have a fixed form: an assignment of a long value to a
 name such as ``password`` (``assign``), an access key id (``access``) and a
 long hexadecimal run (``hex``).  Further strings are candidates if they are
 long, mix letters with digits and stand shortly after a word such as ``key``
-or ``auth``.  A candidate is measured by its marginal compressed size: the
+or ``auth``, on the same line or an earlier one; directly after another such
+string, as in a value wrapped over lines; or in a PEM block with such a label.  A candidate is measured by its marginal compressed size: the
 bytes that zstandard needs for it when primed with a dictionary of the text
 around it and of common identifiers.  Names, paths and numbers that recur in
 the text compress well; a random key does not.  Candidates that need at least
@@ -58,6 +59,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = re.compile(r"passw|passphrase|pwd|secret|token|credential|bearer|auth|signature|private|key",
                         re.IGNORECASE | re.ASCII)
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----(?:(?!-----).)*-----END", re.DOTALL)
+#: What stands between the parts of a value that is wrapped over lines.
+_WRAP = re.compile(r"[\s\"'+\\,]*\n[\s\"'+\\,]*")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=~-]{16,}")
 _MIXED = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9].*[0-9])")
 _SPANS = T.ArrayType(T.StructType([
@@ -112,13 +116,20 @@ def scan(text: str | None) -> list[Span]:
     spans = [Span(KINDS[kind], start, end, novelty(text, start, end)) for start, kind, end in _of_fixed_form(text)]
     # A short run of digits inside a long value does not stand for the value.
     fixed = [(s.start, s.end, s.end - s.start if s.kind == "hex" else 0) for s in spans]
+    blocks = [m.span() for m in _PEM.finditer(text) if _SENSITIVE.search(m[1])]
+    block, last = 0, -1  # the PEM block at or after the candidate, and the end of the last one in sensitive context
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
+        while block < len(blocks) and blocks[block][1] <= start:
+            block += 1
+        if not (_SENSITIVE.search(text, max(0, start - _REACH), start) or last >= 0 and _WRAP.fullmatch(text, last, start)
+                or block < len(blocks) and blocks[block][0] < start):
+            continue
+        last = end
         if not _MIXED.match(m[0]) or any(
                 start < b and a < end and (not run or 2 * run >= end - start) for a, b, run in fixed):
             continue
-        before = text[max(0, start - _REACH):start].rpartition("\n")[2]
-        if _SENSITIVE.search(before) and (value := novelty(text, start, end)) >= LEAST_NOVELTY:
+        if (value := novelty(text, start, end)) >= LEAST_NOVELTY:
             spans.append(Span("novel", start, end, value))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
