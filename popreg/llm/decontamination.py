@@ -12,11 +12,14 @@ or far apart.  With 32 functions less than one contained item in ten million
 is missed.  Every candidate is verified with the exact shingle strings of the
 whole document, so nothing below the threshold is reported.
 
+An item of fewer than ``words`` words has one shingle, its whole sequence of
+words, which is looked up among all runs of as many words.
+
 Documents are never shuffled.  The items are sent to the tasks in blocks of
 bounded size, each with a pass over the documents.
 
 Defined results for odd input: a null or empty text contains nothing; an item
-with fewer than ``words`` words has no shingle and is never found; repeated
+without letters and digits has no word and is never found; repeated
 documents and repeated items are each reported; ids may be null; further
 columns are ignored (and kept by :func:`remove_contaminated`).
 """
@@ -32,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from popreg.llm.words import batches, exact_shingles, shingles, words_of
+from popreg.llm.words import Words, batches, exact_shingles, shingles, words_of
 from popreg.session import materialise
 
 WORDS = 5
@@ -47,12 +50,16 @@ class ItemIndex(NamedTuple):
     """Test items with their signatures by size class.
 
     A class has, for each permutation, the items' minima in order, the item
-    of each, and a table that marks the low bits of all minima.
+    of each, and a table that marks the low bits of all minima.  ``short`` has
+    the hashes, in order, and numbers of items with fewer words than a shingle,
+    by their number of words; ``sizes`` the words in a shingle of each item.
     """
 
     ids: list[Any]
     texts: list[str]
     classes: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    sizes: list[int]
     permutations: int
     words: int
     threshold: float
@@ -62,7 +69,16 @@ def build_index(items: list[tuple[Any, str | None]], words: int = WORDS, thresho
                 permutations: int = PERMUTATIONS) -> ItemIndex:
     """Size-partitioned MinHash signatures of (id, text) items."""
     texts = [(t or "").lower() for _, t in items]
-    owner, hashes = shingles(words_of(texts), words)
+    split = words_of(texts)
+    counts = np.bincount(split.text, minlength=len(texts))
+    short = {}
+    for size in range(1, words):
+        owner, hashes = shingles(split, size)
+        own = counts[owner] == size
+        if own.any():
+            order = np.argsort(hashes[own], kind="stable")
+            short[size] = hashes[own][order], owner[own][order]
+    owner, hashes = shingles(split, words)
     by_class: dict[int, list[tuple[int, np.ndarray]]] = {}
     for i in np.unique(owner).tolist():
         own = np.unique(hashes[owner == i])
@@ -77,7 +93,8 @@ def build_index(items: list[tuple[Any, str | None]], words: int = WORDS, thresho
             marks = np.zeros(1 << (len(members).bit_length() + 7), bool)
             marks[minima & np.uint64(len(marks) - 1)] = True
             classes[level].append((minima[order], numbers[order], marks))
-    return ItemIndex([i for i, _ in items], texts, classes, permutations, words, threshold)
+    return ItemIndex([i for i, _ in items], texts, classes, short, np.minimum(counts, words).tolist(),
+                     permutations, words, threshold)
 
 
 def _candidates(index: ItemIndex, owner: np.ndarray, hashes: np.ndarray) -> set[tuple[int, int]]:
@@ -104,18 +121,34 @@ def _candidates(index: ItemIndex, owner: np.ndarray, hashes: np.ndarray) -> set[
     return found
 
 
+def _short_candidates(index: ItemIndex, split: Words) -> set[tuple[int, int]]:
+    """(text, item) pairs of items shorter than a shingle that occur as a run of words."""
+    found: set[tuple[int, int]] = set()
+    for size, (known, items) in index.short.items():
+        owner, hashes = shingles(split, size)
+        maybe = np.flatnonzero(np.isin(hashes, known))
+        low, high = (np.searchsorted(known, hashes[maybe], side=side).tolist() for side in ("left", "right"))
+        for text, lo, hi in zip(owner[maybe].tolist(), low, high):
+            found.update((text, i) for i in items[lo:hi].tolist())
+    return found
+
+
 def search(index: ItemIndex, texts: Iterable[str | None]) -> Iterator[tuple[int, int, float]]:
     """(text number, item number, containment) of every item found, in text order."""
     exact: dict[int, set[str]] = {}
     for first, lowered in batches(list(texts)):
-        pairs = sorted(_candidates(index, *shingles(words_of(lowered), index.words)))
-        last, own = -1, set()
+        split = words_of(lowered)
+        pairs = sorted(_candidates(index, *shingles(split, index.words)) | _short_candidates(index, split))
+        last, by_size = -1, {}
         for text, item in pairs:
             if text != last:
-                last, own = text, exact_shingles(lowered[text], index.words)
+                last, by_size = text, {}
+            size = index.sizes[item]
+            if size not in by_size:
+                by_size[size] = exact_shingles(lowered[text], size)
             if item not in exact:
-                exact[item] = exact_shingles(index.texts[item], index.words)
-            share = len(exact[item] & own) / len(exact[item])
+                exact[item] = exact_shingles(index.texts[item], size)
+            share = len(exact[item] & by_size[size]) / len(exact[item])
             if share >= index.threshold:
                 yield first + text, item, share
 

@@ -1,6 +1,7 @@
 """Words of many texts at once, as NumPy arrays of positions and hashes.
 
-A word is a run of letters and digits, compared in lower case.  The texts of
+A word is a run of letters and digits, compared in lower case; in scripts
+without spaces between words each character is a word.  The texts of
 a batch are laid end to end and hashed together, so the work per character
 is a few vector operations whatever the lengths of the texts.
 """
@@ -15,6 +16,9 @@ import numpy as np
 
 #: Characters laid end to end at a time; a longer text makes a batch alone.
 BATCH_CHARS = 1 << 20
+#: First and last characters of scripts without spaces: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+            (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -33,6 +37,15 @@ def _in_word() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
+@cache
+def _alone() -> np.ndarray:
+    """Whether a character is a word by itself; digits of all scripts form runs."""
+    alone = np.zeros(0x110000, bool)
+    for first, last in UNSPACED:
+        alone[first:last + 1] = [chr(c).isalpha() for c in range(first, last + 1)]
+    return alone
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit value for each 64-bit value (splitmix64's finish)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -75,8 +88,11 @@ def words_of(lowered: Sequence[str]) -> Words:
     codes = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     inside = _in_word()[codes]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    start, end = edges[::2], edges[1::2]
+    alone = _alone()[codes]
+    # Each text ends with a separator, so the last character is in no word.
+    cut = np.concatenate([[True], ~inside[:-1] | alone[:-1] | alone[1:]])
+    start = np.flatnonzero(inside & cut)
+    end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut[1:])) + 1
     values = _character_values()[codes] * _powers(_BASE, len(codes))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     text = np.searchsorted(offsets, start, side="right") - 1
