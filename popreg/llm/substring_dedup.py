@@ -1,18 +1,21 @@
-"""Substring deduplication by sentence spans: passages that repeat are kept once.
-
-Every run of several consecutive sentences is hashed: from each sentence on,
-and back from each sentence, the shortest run of at least ``SENTENCES``
-sentences and ``WORDS`` words.  Runs with the same words are found over all
-documents at once.  The document with the smallest id that has a run keeps
-it; in every other document, and where it recurs within one, the sentences it
-covers are removed.  A passage is therefore removed up to its last whole
-sentence, wherever it stands in a text.
-
-Positions count code points; a span reaches to the start of the sentence that
-follows it.  Defined results for odd input: a null or empty text has no runs;
-a text with fewer sentences or words than a run is never changed; case and
-the amount of white space are ignored; rows with the same id count as one
-document; further columns are kept.
+"""Substring deduplication: passages that repeat are kept once.
+
+Texts are cut where sentences start and, within them, at words chosen by
+content: of every ``WINDOW`` consecutive words, the one with the smallest
+hash.  Equal passages are therefore cut alike, whatever surrounds them.  From
+each cut on, and back from each cut, the shortest run of at least ``WORDS``
+words is hashed, so every passage of 50 words holds a whole run.  Runs with
+the same words are found over all documents at once.  The document with the
+smallest id that has a run keeps it; in every other document, and where it
+recurs within one, the words it covers are removed.  Up to ``2 * WINDOW``
+words at either end of a passage can stay.
+
+A word is a run of letters and digits; in scripts without spaces between
+words each character is one.  Positions count code points; a span reaches to
+the start of the word that follows it.  Defined results for odd input: a null
+or empty text has no runs; a text with fewer words than a run is never
+changed; case, punctuation and white space are ignored; rows with the same id
+count as one document; further columns are kept.
 """
 
 from __future__ import annotations
@@ -27,50 +30,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from popreg.llm.words import words_of
 from popreg.session import materialise
 
-SENTENCES = 2
 WORDS = 20
+WINDOW = 8
 _END = re.compile(r"(?<=[.!?…])\s+|\s*\n\s*|(?<=[。！？])")
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """(start, start of the next) for every sentence of a text."""
-    starts = [0, *(m.end() for m in _END.finditer(text)), len(text)]
-    return [(a, b) for a, b in zip(starts, starts[1:]) if b > a]
+def _lower(text: str) -> str:
+    """``text`` in lower case, with every character in its place."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join([x if len(x := c.lower()) == 1 else c for c in text])
 
 
-def runs(text: str | None, least: int = SENTENCES, words: int = WORDS) -> list[tuple[int, int, int]]:
+def runs(text: str | None, words: int = WORDS) -> list[tuple[int, int, int]]:
     """(hash, start, end) of every run of a text."""
-    parts = sentences(text or "")
-    if len(parts) < least:
+    text = text or ""
+    if len(text) < words:
         return []
-    split = [text[a:b].lower().split() for a, b in parts]
-    total = np.concatenate([[0], np.cumsum([len(s) for s in split])])
-    if total[-1] < words:
+    split = words_of([_lower(text)])
+    n = len(split.hash)
+    if n < words:
         return []
-    digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(" ".join(s)) if s else b"" for s in split])
-    at = np.concatenate([[0], np.cumsum([8 if s else 0 for s in split])]).tolist()
-    n = np.arange(len(parts))
-    last = np.maximum(np.searchsorted(total, total[:-1] + words), n + least)
-    first = np.minimum(np.searchsorted(total, total[1:] - words, side="right") - 1, n + 1 - least)
-    pairs = {(i, j) for i, j in zip(n.tolist(), last.tolist()) if j <= len(parts)}
-    pairs |= {(i, j + 1) for i, j in zip(first.tolist(), n.tolist()) if i >= 0}
-    whole = xxhash.xxh64_intdigest
-    return [(whole(hashes[at[i]:at[j]]), parts[i][0], parts[j - 1][1]) for i, j in sorted(pairs)]
+    chosen = [0, n]
+    if n >= WINDOW:  # of equal words the last one
+        windows = np.lib.stride_tricks.sliding_window_view(split.hash[::-1], WINDOW)
+        chosen = np.concatenate([chosen, n - 1 - (np.argmin(windows, axis=1) + np.arange(len(windows)))])
+    cuts = np.unique(np.concatenate([chosen, np.searchsorted(split.start, [m.end() for m in _END.finditer(text)])]))
+    cuts = cuts.astype(np.int64)
+    last = np.searchsorted(cuts, cuts + words)
+    first = np.searchsorted(cuts, cuts - words, side="right") - 1
+    on, back = last < len(cuts), first >= 0
+    pairs = set(zip(cuts[on].tolist(), cuts[last[on]].tolist())) | set(zip(cuts[first[back]].tolist(), cuts[back].tolist()))
+    hashes, whole, starts = split.hash.tobytes(), xxhash.xxh64_intdigest, [*split.start.tolist(), len(text)]
+    return [(whole(hashes[8 * i:8 * j]), starts[i], starts[j]) for i, j in sorted(pairs)]
 
 
 _RUN = T.StructType([T.StructField("run", T.LongType()), T.StructField("start", T.IntegerType()),
                      T.StructField("end", T.IntegerType()), T.StructField("again", T.BooleanType())])
 
 
-def _all_runs(docs: DataFrame, doc_id: str, text: str, least: int, words: int) -> DataFrame:
+def _all_runs(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), *_RUN])
 
     def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [runs(t, least, words) for t in part["text"]]
+            found = [runs(t, words) for t in part["text"]]
             flat = [r for own in found for r in own]
             again = []  # of the runs with equal hashes in one text, all but the first
             for own in found:
@@ -87,10 +93,10 @@ def _all_runs(docs: DataFrame, doc_id: str, text: str, least: int, words: int) -
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(scan, schema)
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = SENTENCES,
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    words: int = WORDS) -> DataFrame:
     """(doc_id, first_doc_id, start, end) of every run that the document ``first_doc_id`` keeps."""
-    every = _all_runs(docs, doc_id, text, least, words)
+    every = _all_runs(docs, doc_id, text, words)
     # Written, so that the join below shuffles both sides and Spark can split a passage that many documents share.
     repeated = materialise(every.groupBy("run").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc_id")).filter("n > 1").drop("n"), "runs-repeated")
@@ -108,10 +114,10 @@ def _without(text: str, spans: np.ndarray) -> str:
     return "".join([*out, text[at:]]).strip()
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = SENTENCES,
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    words: int = WORDS, kept_in: str = "kept_in") -> DataFrame:
     """The documents that lose text, with the rest of it, and in ``kept_in`` the ids of those that keep it."""
-    spans = repeated_spans(docs, doc_id, text, least, words).groupBy(F.col("doc_id").alias("__id")).agg(
+    spans = repeated_spans(docs, doc_id, text, words).groupBy(F.col("doc_id").alias("__id")).agg(
         F.collect_set(F.struct("start", "end")).alias("__spans"), F.collect_set("first_doc_id").alias(kept_in))
 
     def rest(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -151,6 +151,17 @@ def test_repeated_passages_stay_once(spark):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_every_long_passage_holds_a_common_run():
+    r = random.Random(8)
+    for i in range(300):
+        spaced = i % 3
+        passage = words(2000 + i, 50) if spaced else "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(50))
+        one, two = (f"{words(3000 + i, r.randrange(40))} {passage} {words(seed + i, r.randrange(40))}" for seed in (4000, 5000))
+        found = {h: one[a:b] for h, a, b in substring_dedup.runs(one)}
+        shared = [found[h] for h, _, _ in substring_dedup.runs(f"İ {words(6000 + i, 30)} {two[two.index(passage):]}") if h in found]
+        assert shared and all(x.strip() in passage for x in shared)
+
+
 def test_differencing_balances_and_keeps_all():
     sizes = [8, 7, 6, 5, 4]
     sets = sharding.differencing([(0, []), (s, [i])] for i, s in enumerate(sizes))
