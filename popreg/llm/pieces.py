@@ -43,6 +43,7 @@ _SPACE = "▁"
 #: Word characters that are not letters, for a regular expression's set: digits, powers, fractions, indices.
 _NUMERAL = r"\d_\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u209f\u2460-\u24ff"
 _ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
+                         T.StructField("other_ids", T.ArrayType(T.ArrayType(T.IntegerType()))),
                          T.StructField("scores", T.ArrayType(T.DoubleType())),
                          T.StructField("exact", T.BooleanType())])
 
@@ -141,15 +142,24 @@ class Encoder:
         best, ids, others = self.search(word)
         return best, tuple([less for less, _ in others]), array("i", ids).tobytes()
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation of ``text``, and the scores of the best ones in order."""
-        own = list(map(self.segment, self.words(" " + text))) if text else []
-        less = [0.0]
+    def encode(self, text: str) -> tuple[np.ndarray, list[np.ndarray], list[float]]:
+        """Ids of the best segmentation of ``text``, those of the next ones, and the scores of all in order."""
+        words = self.words(" " + text) if text else []
+        own = list(map(self.segment, words))
+        less: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]  # with the words that differ from the best
         if self.best > 1:  # only the words whose next score is closest can matter
-            for gaps in nsmallest(self.best - 1, [g for _, g, _ in own if g]):
-                less = sorted([*less, *(a + b for a in less for b in gaps)])[:self.best]
+            for gaps, i in nsmallest(self.best - 1, [(g, i) for i, (_, g, _) in enumerate(own) if g]):
+                less = sorted([*less, *((a + b, (*chosen, (i, k))) for a, chosen in less
+                                        for k, b in enumerate(gaps))])[:self.best]
         total = sum([score for score, _, _ in own])
-        return np.frombuffer(b"".join([ids for _, _, ids in own]), np.int32), [total - x for x in less]
+        parts = [ids for _, _, ids in own]
+        others = []
+        for _, chosen in less[1:]:
+            other = list(parts)
+            for i, k in chosen:
+                other[i] = array("i", self.search(words[i])[2][k][1]).tobytes()
+            others.append(np.frombuffer(b"".join(other), np.int32))
+        return np.frombuffer(b"".join(parts), np.int32), others, [total - x for x, _ in less]
 
     def nbest(self, text: str) -> list[tuple[float, list[int]]]:
         """The best segmentations of ``text`` as (score, ids), in order."""
@@ -185,18 +195,18 @@ def _encoder(name: str, vocabulary: Vocabulary, best: int) -> Encoder:
 
 
 def encoded(text: Column, model_file: str | None = None, best: int = 2) -> Column:
-    """A struct for each text: ``ids`` of the best segmentation, ``scores`` of the ``best`` highest in order.
+    """A struct for each text: ``ids`` of the best segmentation, ``other_ids`` of the next ones.
 
-    Its field ``exact`` says whether decoding the ids gives the text again.
+    ``scores`` has those of all ``best`` segmentations in order.  The field ``exact`` says whether decoding the ids gives the text again.
     """
     name = model_file or default_model()
     vocabulary = Vocabulary.load(name)
 
-    def row(encoder: Encoder, text: str | None) -> tuple[np.ndarray | None, list[float] | None, bool | None]:
+    def row(encoder: Encoder, text: str | None) -> tuple:
         if text is None:
-            return None, None, None
-        ids, scores = encoder.encode(text)
-        return ids, scores, encoder.decode(ids) == text
+            return None, None, None, None
+        ids, others, scores = encoder.encode(text)
+        return ids, others, scores, encoder.decode(ids) == text
 
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(name, vocabulary, best)

@@ -86,9 +86,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SentencePiece ids of every document, the two best segmentations' scores, and whether decoding is exact."""
+    """SentencePiece ids and scores of every document's two best segmentations, and whether decoding is exact."""
     found = _documents(spark, data_dir).select("doc_id", pieces.encoded(F.col("text")).alias("found"))
     return found.select("doc_id", F.size("found.ids").alias("n_pieces"), F.col("found.ids").alias("ids"),
+                        F.col("found.other_ids").alias("other_ids"),
                         F.col("found.scores").alias("scores"),
                         F.col("found.exact").alias("exact"))
 
