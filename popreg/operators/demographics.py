@@ -208,22 +208,15 @@ def top_district_by_city(persons: DataFrame, city: str = "address_city",
 def surname_diversity_by_city(persons: DataFrame, city: str = "reg_city") -> DataFrame:
     """Distinct surnames, the commonest surname and its share per city.
 
-    Population, distinct surnames and the top surname are windows over the
-    same partitioning of the (city, surname) counts: one scan, one shuffle
-    after the counts, no join.
+    All are aggregates of the (city, surname) counts that are merged before the
+    shuffle, so a city's surnames are never gathered in one task.
     """
-    counts = count_by(persons, [city, "last_name"])
-    w = Window.partitionBy(city)
-    top_first = w.orderBy(F.col("last_name").isNull(), F.desc("n"), F.asc("last_name"))
-    named = F.col("last_name").isNotNull()
-    return (counts.withColumns({
-        "population": F.sum("n").over(w),
-        "distinct_surnames": F.count("last_name").over(w),
-        "__pos": F.row_number().over(top_first),
-    }).filter(F.col("__pos") == 1)
-        .select(city, "population", "distinct_surnames",
-                F.when(named, F.col("last_name")).alias("top_surname"),
-                F.when(named, F.col("n") / F.col("population")).alias("top_share")))
+    # The smallest of these is the commonest surname, the first by name among equals.
+    rank = F.when(F.col("last_name").isNotNull(), F.struct((-F.col("n")).alias("less"), "last_name"))
+    return (count_by(persons, [city, "last_name"]).groupBy(city)
+            .agg(F.sum("n").alias("population"), F.count("last_name").alias("distinct_surnames"), F.min(rank).alias("top"))
+            .select(city, "population", "distinct_surnames", F.col("top.last_name").alias("top_surname"),
+                    (-F.col("top.less") / F.col("population")).alias("top_share")))
 
 
 def shared_first_names(persons: DataFrame) -> DataFrame:

@@ -59,3 +59,7 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_surnames_of_a_city_are_not_ranked_in_one_task(spark):
+    assert "Window" not in _plan(census.surname_diversity_by_city(spark, scale_dir("sf0.01")))
