@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders that :func:`materialise` wrote in this process, by the DataFrame that reads each.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 # Settings for a large cluster.  Shuffles start with many partitions and
@@ -63,7 +67,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, lineage cuts and output tables of the jobs live
     Streaming checkpoints, lineage cuts and output tables of the jobs live
     below it, so every executor of a cluster sees them.  Spark fixes the
     setting when a session starts, so it cannot be chosen here.
@@ -92,7 +95,7 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-def materialise(df, purpose: str):
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
 
     This cuts both the lineage and the logical plan (with its inferred
@@ -101,4 +104,20 @@ def materialise(df, purpose: str):
     """
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files behind results of :func:`materialise` that nothing reads any more.
+
+    Only folders that this process wrote are deleted; any other DataFrame,
+    also one derived from such a result, is left alone.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            jvm = table.sparkSession._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
