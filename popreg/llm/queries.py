@@ -1,17 +1,19 @@
 """Corpus jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 They read ``documents`` (doc_id, text, lang, ...), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html) as ``<data_dir>/<table>.parquet``,
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as ``<data_dir>/<table>.parquet``,
 apply one operator to the whole table and return one row per result.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popreg.llm import (decontamination, language, line_dedup, main_text, order_minhash, pieces, secrets, sharding,
-                        simhash, substring_dedup)
+from popreg.llm import (decontamination, language, line_dedup, main_text, merkle, order_minhash, pieces, ranked_search,
+                        secrets, sharding, simhash, substring_dedup, vector_search)
 from popreg.sources.tables import table_path
 
 HELD_OUT_FOLDS = 5
@@ -28,7 +30,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """One document in five is kept from training, by a checksum of its id."""
+    """One document in five, by a checksum of its id: kept from training, or altered to test a check."""
     return F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
 
 
@@ -99,3 +101,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     found = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    return ranked_search.search(_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = vector_search.search(vectors, F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, checked against a copy in which one text in five is altered."""
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(held_out(F.col("doc_id")), small).otherwise(F.col("text"))
+    return merkle.manifest(_documents(spark, data_dir), ["doc_id", "source", "lang", "n_chars", "text"],
+                           received={"text": received})
