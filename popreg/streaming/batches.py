@@ -16,6 +16,14 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list
     writer.parquet(f"{table_dir}/batch_id={batch_id}")
 
 
+def last_batch(spark: SparkSession, table_dir: str) -> int:
+    """The last micro-batch whose output is complete, -1 without any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id=*/_SUCCESS")) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in done), default=-1)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """All batches written so far (optionally only those before ``before``), with ``batch_id``."""
@@ -23,7 +31,9 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
     try:
         df = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch_id=*")
         df = df.select(*full.names)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)

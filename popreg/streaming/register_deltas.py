@@ -1,24 +1,19 @@
 """Apply delivered change files to the register as they arrive.
 
-Raw change lines land as Parquet files, one file per delivery, in delivery
-order.  Each micro-batch:
-
-1. validates its lines (as the batch ingest does) and writes the invalid ones
-   to ``quarantine``;
-2. reduces its records to one winner per uid (greatest extract time, then
-   line number, then file name);
-3. looks up the current winner of those uids only (earlier batches' changes,
-   else the base snapshot) and keeps the new winners that beat it, so a late
-   file with an older extract or a redelivered file changes nothing;
-4. writes those applied changes to ``changes`` and the resulting moves
-   between address cities (-1 for the old city, +1 for the new) to
-   ``city_deltas``.
-
-Every write is keyed by the batch id and replaced on a retry, and step 3
-reads only batches before the current one, so each delivered line is applied
-exactly once however the job is stopped and restarted.  The current snapshot
-is the base snapshot merged with all applied changes (merge-on-read); city
-populations are the base counts plus all deltas.
+Raw change lines land as Parquet files, one file per delivery.  Each
+micro-batch validates its lines (as the batch ingest does), writes the invalid
+ones to ``quarantine`` and one winning record per uid (greatest extract time, then
+line number, then file name) to ``changes``.  It reads nothing else, so its cost
+does not grow with the register.  Every write is keyed by the batch id and
+replaced on a retry, so each delivered line is applied exactly once however the
+job is stopped and restarted.
+
+The current register is the base merged with the changes since.  :meth:`compact
+<RegisterChangeStream.compact>` writes that merge as the next version of the
+table ``register`` and switches to it in one step, together with the number of the last
+batch it holds; later reads start from there.  The base keeps the extract
+time, line number and file name of each applied record, so a file that arrives after a
+compaction with an older extract still changes nothing.
 """
 
 from __future__ import annotations
@@ -28,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from popreg.operators.deltas import merge_snapshot
+from popreg.operators.deltas import winning_changes
 from popreg.sources import deltas as src
 from popreg.sources.tables import CITIZEN_COLUMNS, CITIZEN_TEXT_COLUMNS
-from popreg.streaming.batches import read_batches, write_batch
+from popreg.sources.versions import VersionedTable
+from popreg.streaming.batches import last_batch, read_batches, write_batch
 
 _KEY = ["extracted_at", "line_no", "file_name"]
 CHANGE_SCHEMA = T.StructType(
@@ -39,16 +35,15 @@ CHANGE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in CITIZEN_TEXT_COLUMNS]
     + [T.StructField("extracted_at", T.TimestampType()), T.StructField("line_no", T.IntegerType()),
        T.StructField("file_name", T.StringType())])
-CITY_DELTA_SCHEMA = T.StructType([T.StructField("address_city", T.StringType()),
-                                  T.StructField("delta", T.LongType())])
 
 
 class RegisterChangeStream:
-    """A streaming job keeping a register snapshot and its city counts current.
+    """A streaming job keeping a register current.
 
-    ``snapshot_path`` is the base snapshot (Parquet, repeated rows allowed),
-    ``source_dir`` the folder where change files land and ``work_dir`` a
-    folder, shared by the cluster, for the checkpoint and output tables.
+    ``snapshot_path`` is the snapshot to start from (Parquet, repeated rows
+    allowed), ``source_dir`` the folder where change files land and
+    ``work_dir`` a folder, shared by the cluster, for the checkpoint and
+    output tables.
     """
 
     def __init__(self, spark: SparkSession, snapshot_path: str, source_dir: str, work_dir: str):
@@ -56,74 +51,61 @@ class RegisterChangeStream:
         self.snapshot_path = snapshot_path
         self.source_dir = source_dir
         self.work_dir = work_dir
+        self.register = VersionedTable(spark, f"{work_dir}/register")
 
     # -- tables ---------------------------------------------------------------------------
-    def base(self) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS).distinct()
-
-    def changes(self, before: int | None = None) -> DataFrame:
-        return read_batches(self.spark, f"{self.work_dir}/changes", CHANGE_SCHEMA, before)
-
     def quarantine(self) -> DataFrame:
         return read_batches(self.spark, f"{self.work_dir}/quarantine", src.QUARANTINE_SCHEMA)
 
     def snapshot(self) -> DataFrame:
-        """The current merged snapshot: one row per uid."""
-        return merge_snapshot(self.base(), self.changes().drop("batch_id"))
+        """The current register: one row per uid."""
+        return self._merged().select(*CITIZEN_COLUMNS)
 
     def city_population(self) -> DataFrame:
-        """Persons per address city of the current snapshot."""
-        base = self.spark.read.parquet(f"{self.work_dir}/city_base")
-        deltas = read_batches(self.spark, f"{self.work_dir}/city_deltas", CITY_DELTA_SCHEMA).drop("batch_id")
-        return (base.unionByName(deltas).groupBy("address_city").agg(F.sum("delta").cast("bigint").alias("population"))
-                .filter(F.col("population") > 0))
+        """Persons per address city of the current register."""
+        return self.snapshot().groupBy("address_city").agg(F.count(F.lit(1)).alias("population"))
+
+    def _base(self) -> tuple[DataFrame, int]:
+        """The register to merge into, and the last batch it already holds."""
+        record = self.register.latest()
+        if record is not None:
+            return self.register.read(), record["last_batch"]
+        first = self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS).distinct()
+        return first.select("*", *[F.lit(None).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in _KEY]), -1
+
+    def _merged(self, through: int | None = None) -> DataFrame:
+        base, applied = self._base()
+        since = read_batches(self.spark, f"{self.work_dir}/changes", CHANGE_SCHEMA,
+                             before=None if through is None else through + 1).filter(F.col("batch_id") > applied)
+        changes = winning_changes(since, [*CITIZEN_TEXT_COLUMNS, *_KEY])
+        # A change loses to a record of a later extract that a compaction has put into the base.
+        held = base.filter(F.col("extracted_at").isNotNull()).select("uid", F.struct(*_KEY).alias("held"))
+        late = changes.select("uid", F.struct(*_KEY).alias("new")).join(held, on="uid").filter("held >= new").select("uid")
+        changes = changes.join(late, on="uid", how="left_anti")
+        return base.join(changes.select("uid"), on="uid", how="left_anti").unionByName(changes)
 
     # -- the job --------------------------------------------------------------------------
-    def _ensure_city_base(self) -> None:
-        path = f"{self.work_dir}/city_base"
-        try:
-            self.spark.read.parquet(path).limit(1).collect()
-        except Exception:
-            (self.base().groupBy("address_city").agg(F.count(F.lit(1)).alias("delta"))
-             .write.mode("overwrite").parquet(path))
+    def compact(self) -> DataFrame:
+        """Write the register with all complete batches as the new base; the new base.
+
+        Without new batches since the last compaction the base stays as it is.
+        The stream may run meanwhile: a batch that ends later is merged by the
+        next compaction.
+        """
+        last = last_batch(self.spark, f"{self.work_dir}/changes")
+        record = self.register.latest()
+        if record is None or last > record["last_batch"]:
+            self.register.replace(self._merged(through=last), last_batch=last)
+        return self.register.read().select(*CITIZEN_COLUMNS)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         classified = src.classify_lines(batch).persist()
         write_batch(src.quarantine(classified), f"{self.work_dir}/quarantine", batch_id)
-        recs = src.records(classified)
-        payload = F.struct(*[F.col(c) for c in CITIZEN_TEXT_COLUMNS + _KEY])
-        winners = (recs.groupBy("uid").agg(F.max_by(payload, F.struct(*[F.col(c) for c in _KEY])).alias("w"))
-                   .select("uid", "w.*").persist())
-        uids = winners.select("uid")
-        earlier = (self.changes(before=batch_id).join(uids, on="uid", how="left_semi")
-                   .select("uid", "address_city", *_KEY, F.lit(1).alias("is_change")))
-        # Only the batch's uids are looked up in the snapshot, before de-duplication.
-        snapshot = self.spark.read.parquet(self.snapshot_path).select("uid", "address_city")
-        base = (snapshot.join(uids, on="uid", how="left_semi").distinct()
-                .select("uid", "address_city", *[F.lit(None).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in _KEY],
-                        F.lit(0).alias("is_change")))
-        current = (earlier.unionByName(base).groupBy("uid")
-                   .agg(F.max_by(F.struct("address_city", *_KEY, "is_change"),
-                                 F.struct("is_change", *_KEY)).alias("c"))
-                   .select("uid", F.col("c.address_city").alias("old_city"),
-                           F.struct(*[F.col(f"c.{k}") for k in _KEY]).alias("old_key"),
-                           F.col("c.is_change").alias("old_is_change")))
-        new_key = F.struct(*[F.col(k) for k in _KEY])
-        joined = winners.join(current, on="uid", how="left")
-        applies = (F.col("old_is_change").isNull() | (F.col("old_is_change") == 0) | (new_key > F.col("old_key")))
-        applied = joined.filter(applies).persist()
-        write_batch(applied.select(*CHANGE_SCHEMA.names), f"{self.work_dir}/changes", batch_id)
-        leave = (applied.filter(F.col("old_is_change").isNotNull())
-                 .select(F.col("old_city").alias("address_city"), F.lit(-1).cast("bigint").alias("delta")))
-        join = applied.select("address_city", F.lit(1).cast("bigint").alias("delta"))
-        moves = (leave.unionByName(join).groupBy("address_city").agg(F.sum("delta").cast("bigint").alias("delta"))
-                 .filter(F.col("delta") != 0))
-        write_batch(moves, f"{self.work_dir}/city_deltas", batch_id)
-        for df in (classified, winners, applied):
-            df.unpersist()
+        winners = winning_changes(src.records(classified), [*CITIZEN_TEXT_COLUMNS, *_KEY])
+        write_batch(winners.select(*CHANGE_SCHEMA.names), f"{self.work_dir}/changes", batch_id)
+        classified.unpersist()
 
     def start(self, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-        self._ensure_city_base()
         lines = (self.spark.readStream.schema(src.RAW_DELTA_SCHEMA)
                  .option("maxFilesPerTrigger", files_per_batch).parquet(self.source_dir))
         writer = (lines.writeStream.foreachBatch(self._process)
