@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from popreg.operators import deltas as ops
+from popreg.operators import history
 from popreg.session import fresh_work_dir
 from popreg.sources import read_table
 from popreg.sources import deltas as src
@@ -50,6 +51,17 @@ def upsert_changes(spark: SparkSession, snapshot_path: str, raw_path: str, out_d
     return spark.read.parquet(f"{out_dir}/snapshot")
 
 
+def build_history(spark: SparkSession, snapshot_path: str, raw_path: str, out_dir: str) -> DataFrame:
+    """Write every version of every person's record to ``<out_dir>/history``; the table as read back.
+
+    Lines are validated and quarantined as by :func:`ingest_changes`.
+    """
+    recs = ingest_changes(spark, raw_path, out_dir)
+    versions = history.record_history(spark.read.parquet(snapshot_path), recs)
+    versions.write.mode("overwrite").parquet(f"{out_dir}/history")
+    return spark.read.schema(versions.schema).parquet(f"{out_dir}/history")
+
+
 def _raw(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "register_deltas")
 
@@ -74,6 +86,17 @@ def upsert_register_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_changes(spark, table_path(data_dir, "citizens"), table_path(data_dir, "register_deltas"), out)
 
 
+def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every person's record, with the time from and to which it was valid."""
+    return build_history(spark, table_path(data_dir, "citizens"), table_path(data_dir, "register_deltas"),
+                         fresh_work_dir(spark, "history"))
+
+
+def city_population_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly accounts of each city: opening population, registrations, moves in and out, closing population."""
+    return history.population_balance(_snapshot(spark, data_dir), _records(spark, data_dir))
+
+
 def surname_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons whose surname the merge changed."""
     return ops.surname_changes(ops.changed_persons(
