@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popreg.operators.trend import least_squares_by_group
+from popreg.sources.timing_logs import header_lines, run_seconds
 
 NS_PER_1E7 = 10_000_000
 MAX_ELEMENT = 99
@@ -26,6 +27,55 @@ def latest_runs(runs: DataFrame, group: tuple[str, ...] = ("host", "device", "ve
             .select(*group, *[F.col(f"w.{c}").alias(c) for c in keep]))
 
 
+#: A log run is known by its log's host and content and its line, a recorded run by its id.
+LINE_KEY = ("host", "content_id", "line_no")
+RUN_KEY = (*LINE_KEY, "run_id")
+HISTORY_COLUMNS = ("host", "device", "vector_length", "source", "measured_at", "seconds", "log_file", "line_no",
+                   "content_id", "run_id")
+REJECT_COLUMNS = ("host", "log_file", "line_no", "reason", "measured_at", "content_id")
+
+
+def logged_runs(logs: DataFrame) -> DataFrame:
+    """Every header of the logs (log_file, host, written_at, content); ``seconds`` is null where its time is missing.
+
+    Of logs with the same host and content only the earliest is parsed.
+    """
+    named = logs.select("log_file", "host", F.col("written_at").alias("measured_at"), "content",
+                        F.sha2("content", 256).alias("content_id"))
+    first = named.groupBy("host", "content_id").agg(F.min(F.struct("measured_at", "log_file")).alias("first"))
+    kept = first.select("host", "content_id", "first.*")
+    headers = header_lines(named.join(kept, on=["host", "content_id", "measured_at", "log_file"], how="left_semi"))
+    return headers.withColumns({"seconds": run_seconds(F.col("below")), "source": F.lit("log"),
+                                "run_id": F.lit(None).cast("bigint")}).drop("below")
+
+
+def recorded_runs(runs: DataFrame) -> DataFrame:
+    """The recorded runs with a wall time as rows of the run history."""
+    none = {"log_file": "string", "line_no": "int", "content_id": "string"}
+    named = runs.filter(F.col("real_s").isNotNull()).select(
+        "*", F.lit("history").alias("source"), F.col("started_at").alias("measured_at"), F.col("real_s").alias("seconds"),
+        *[F.lit(None).cast(t).alias(c) for c, t in none.items()])
+    return named.select(*HISTORY_COLUMNS)
+
+
+def earliest_copies(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row per ``key``: the one measured first, at equal times from the first log file."""
+    others = [c for c in rows.columns if c not in key]
+    first = F.min_by(F.struct(*others), F.struct("measured_at", "log_file")).alias("w")
+    return rows.groupBy(*key).agg(first).select(*key, "w.*").select(*rows.columns)
+
+
+def latest_measured(history: DataFrame) -> DataFrame:
+    """Per host, device and vector length: number of runs, and the latest with its source.
+
+    At equal times a log run comes before a recorded one, then the last log file and line or the greatest run id.
+    """
+    order = F.struct("measured_at", F.col("source") == "log", "log_file", "line_no", "run_id")
+    return history.groupBy("host", "device", "vector_length").agg(
+        F.count(F.lit(1)).alias("runs"), F.max_by(F.struct("source", "measured_at", "seconds"), order).alias("w")
+    ).select("host", "device", "vector_length", "runs", "w.*")
+
+
 def cost_lines(points: DataFrame, x: str = "vector_length", y: str = "real_s",
                device: str = "device") -> DataFrame:
     """Least-squares cost line per device: (device, n, intercept, slope_per_1e7)."""

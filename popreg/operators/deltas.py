@@ -79,10 +79,14 @@ def field_changes(changed: DataFrame) -> DataFrame:
     return counts.select(stacked.alias("r")).select("r.column_name", "r.changed")
 
 
+def new_persons(snapshot: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given fields of all persons in the changes but not in the snapshot."""
+    return winning_changes(records, columns).join(snapshot.select("uid"), on="uid", how="left_anti")
+
+
 def new_registrations(snapshot: DataFrame, records: DataFrame, city: str = "reg_city") -> DataFrame:
     """New uids (in the changes, not the snapshot) per registration city of their winning record."""
-    new = winning_changes(records, [city]).join(snapshot.select("uid"), on="uid", how="left_anti")
-    return new.groupBy(city).agg(F.count(F.lit(1)).alias("new_persons"))
+    return new_persons(snapshot, records, [city]).groupBy(city).agg(F.count(F.lit(1)).alias("new_persons"))
 
 
 def file_summary(raw: DataFrame, snapshot_uids: DataFrame) -> DataFrame:

@@ -257,3 +257,46 @@ def household_sizes(persons: DataFrame, key: tuple[str, ...] = HOUSEHOLD_KEY) ->
     sizes = count_by(complete, list(key), "household_size")
     return sizes.groupBy("household_size").agg(
         F.count(F.lit(1)).alias("households"), F.sum("household_size").cast("bigint").alias("persons"))
+
+
+def first_name_trends(persons: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` commonest given names per gender and birth decade, with their rank in the decade before.
+
+    The earlier rank is one more than the number of names that were commoner
+    then (of equal counts, those first in the alphabet).  It is counted for the
+    few names asked for, so the names of a decade are never sorted.
+    """
+    decade = (F.floor(F.col("birth_year") / 10) * 10).cast("int")
+    counts = count_by(persons, ["gender", decade.alias("decade"), "first_name"])
+    totals = counts.groupBy("gender", "decade").agg(F.sum("n").alias("total"))
+    top = top_k_per_group(counts, ["gender", "decade"], by_count_then_key("n", "first_name"), k)
+    earlier = counts.select("gender", (F.col("decade") + 10).alias("decade"), "first_name", F.col("n").alias("then"))
+    asked = top.select("gender", "decade", F.col("first_name").alias("name")).join(
+        earlier.withColumnRenamed("first_name", "name"), on=["gender", "decade", "name"])
+    # At most k names are asked for in each group that the earlier names are compared with.
+    others = earlier.withColumnRenamed("then", "n")
+    commoner = (F.col("n") > F.col("then")) | ((F.col("n") == F.col("then")) & (F.col("first_name") < F.col("name")))
+    ranks = others.join(asked, on=["gender", "decade"]).groupBy("gender", "decade", F.col("name").alias("first_name")).agg(
+        (F.count_if(commoner) + 1).cast("int").alias("previous_rank"))
+    return (top.join(totals, on=["gender", "decade"]).join(ranks, on=["gender", "decade", "first_name"], how="left")
+            .select("gender", "decade", "rank", "first_name", "n", (F.col("n") / F.col("total")).alias("share"),
+                    "previous_rank"))
+
+
+def characteristic_values(persons: DataFrame, group: str = "reg_city", value: str = "last_name", k: int = 10) -> DataFrame:
+    """The ``k`` values most typical of each group: (group, rank, value, n, expected, score).
+
+    ``expected`` is the count if group and value were independent, and
+    ``score`` = n ln(n / expected) the cell's part in the likelihood-ratio
+    statistic.  Only values commoner than expected qualify.
+    """
+    cells = count_by(persons.filter(F.col(value).isNotNull()), [group, value])
+    groups = cells.groupBy(group).agg(F.sum("n").alias("in_group"))
+    values = cells.groupBy(value).agg(F.sum("n").alias("of_value"))
+    total = groups.agg(F.sum("in_group").alias("total"))
+    expected = F.col("in_group").cast("double") * F.col("of_value") / F.col("total")
+    scored = (cells.join(groups, on=group).join(values, on=value).join(F.broadcast(total))  # one row
+              .withColumn("expected", expected).filter(F.col("n") > F.col("expected"))
+              .withColumn("score", F.col("n") * F.ln(F.col("n") / F.col("expected"))))
+    return top_k_per_group(scored, [group], [F.desc("score"), F.asc(value)], k).select(
+        group, "rank", value, "n", "expected", "score")

@@ -276,12 +276,15 @@ def evaluate(model: NaiveBayesModel, counts: DataFrame, splits_and_ks: list[tupl
 def predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` (a training class name), ``probability`` and ``top_classes`` to person rows.
 
+    A value that the model's vocabulary lacks, null included, is scored by the priors alone.
     The per-value rankings hold one row per feature value, joined to the
     persons on the feature; adaptive execution splits a skewed value's
     partition on the person side when one value dominates.
     """
     ranks = rankings(model).select(F.col("value").alias(model.feature), "ranked", "norm")
-    return (rows.join(ranks, on=model.feature, how="left")
+    known = rows.join(ranks, on=model.feature, how="left")
+    return (known.withColumns({"norm": F.coalesce("norm", F.lit(model.prior_sum)),
+                               "ranked": F.coalesce("ranked", _literal_list(model.top_prior))})
             .withColumn("prediction", F.col("ranked")[0]["label"])
             .withColumn("probability", F.try_divide(F.col("ranked")[0]["score"], F.col("norm")))
             .withColumn("top_classes", F.transform(F.col("ranked"), lambda e: e["label"]))

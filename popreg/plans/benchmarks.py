@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from popreg.operators import benchmarks as bench
+from popreg.session import fresh_work_dir
 from popreg.sources import read_table
 from popreg.sources import timing_logs as logs
+from popreg.sources.tables import table_path
+from popreg.sources.versions import VersionedTable
 
 
 def parse_timing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,43 @@ def cost_lines_from_log_folder(spark: SparkSession, log_dir: str) -> DataFrame:
     return log_cost_lines(logs.read_log_folder(spark, log_dir))
 
 
+def load_runs(spark: SparkSession, logs_path: str, runs_path: str, out_dir: str) -> DataFrame:
+    """Add the log files and recorded runs at the given paths to the run history below ``out_dir``; the history.
+
+    One parse of the logs gives both tables, ``history`` and ``rejects`` (headers
+    without a time).  Each is merged with what earlier loads have written and
+    replaced in one step.  Copies of a log are known by host and content and
+    recorded runs by their id, so loading the same input again changes nothing.
+    """
+    found = bench.logged_runs(spark.read.parquet(logs_path)).persist()
+    recorded = bench.recorded_runs(spark.read.parquet(runs_path))
+    timed = found.filter("seconds is not null").select(*bench.HISTORY_COLUMNS).unionByName(recorded)
+    missing = found.filter("seconds is null").withColumn("reason", F.lit("missing_time"))
+    tables = {"history": (timed, bench.RUN_KEY), "rejects": (missing.select(*bench.REJECT_COLUMNS), bench.LINE_KEY)}
+    for name, (rows, key) in tables.items():
+        table = VersionedTable(spark, f"{out_dir}/{name}")
+        if table.latest():
+            rows = rows.unionByName(table.read())
+        table.replace(bench.earliest_copies(rows, key))
+    found.unpersist()
+    return VersionedTable(spark, f"{out_dir}/history").read()
+
+
+def load_logs_into_run_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number of runs and latest timing per host, device and vector length over raw logs and recorded runs."""
+    out_dir = out_dir or fresh_work_dir(spark, "run-history")
+    return bench.latest_measured(load_runs(spark, table_path(data_dir, "timing_logs"),
+                                           table_path(data_dir, "benchmark_runs"), out_dir))
+
+
+def add_vector_pairs(spark: SparkSession, pairs_path: str, out_dir: str) -> DataFrame:
+    """Write ``sums``, one row per element of every accepted pair, and ``rejects`` below ``out_dir``; the sums."""
+    pairs = spark.read.parquet(pairs_path)
+    bench.rejected_pairs(pairs).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    bench.add_vectors(pairs).write.mode("overwrite").parquet(f"{out_dir}/sums")
+    return spark.read.parquet(f"{out_dir}/sums")
+
+
 def _runs(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "benchmark_runs")
 

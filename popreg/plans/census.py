@@ -263,3 +263,14 @@ def net_migration_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses hold 1, 2, 3, ... persons, and how many persons live in them."""
     return demo.household_sizes(_persons(spark, data_dir, *demo.HOUSEHOLD_KEY))
+
+
+def first_name_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest given names of each birth decade for women and men, and their rank ten years earlier."""
+    people = P.persons_with_age(_citizens(spark, data_dir), ["gender", "first_name"], plausible_only=True)
+    return demo.first_name_trends(people.filter(F.col("gender").isin(demo.MALE, demo.FEMALE)))
+
+
+def characteristic_surnames_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten surnames most typical of each registration city against the whole register."""
+    return demo.characteristic_values(P.distinct_persons(_citizens(spark, data_dir), ["reg_city", "last_name"]))

@@ -15,9 +15,11 @@ from popreg.operators import demographics as demo
 from popreg.operators import naive_bayes as nb
 from popreg.operators import persons as P
 from popreg.operators import trend
+from popreg.operators.deltas import new_persons
 from popreg.operators.ranking import count_by
 from popreg.session import fresh_work_dir, materialise
 from popreg.sources import read_table
+from popreg.sources.deltas import parse_change_lines
 
 TOP_K = 5
 
@@ -50,14 +52,49 @@ def train_and_score(spark: SparkSession, data_dir: str, feature: str, label: str
     return nb.evaluate(model, counts, spec)
 
 
-def city_from_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address city from address district: validation and test top-1..5 accuracy."""
-    return train_and_score(spark, data_dir, "address_district", "address_city", _VALID_AND_TEST)
+def city_from_district(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Address city from address district: validation and test top-1..5 accuracy.
 
+    The model is kept in ``model_dir``, from where :func:`popreg.operators.naive_bayes.load` reads it.
+    """
+    return train_and_score(spark, data_dir, "address_district", "address_city", _VALID_AND_TEST, model_dir)
 
-def gender_from_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gender code from first name: validation and test accuracy."""
-    return train_and_score(spark, data_dir, "first_name", "gender", [("valid", [1]), ("test", [1])])
+
+def gender_from_first_name(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Gender code from first name: validation and test accuracy.  The model is kept in ``model_dir``."""
+    return train_and_score(spark, data_dir, "first_name", "gender", [("valid", [1]), ("test", [1])], model_dir)
+
+
+def score_persons(spark: SparkSession, persons: DataFrame, city_model_dir: str, gender_model_dir: str) -> DataFrame:
+    """City and gender that the saved models predict for each person, and whether the record agrees.
+
+    ``persons`` has uid, address_district, address_city, first_name and
+    gender.  Nothing is fitted, so persons can be scored in any portions.
+    """
+    city, gender = nb.load(spark, city_model_dir), nb.load(spark, gender_model_dir)
+    found = nb.predict(city, persons).withColumnsRenamed({"prediction": "predicted_city", "probability": "city_probability"})
+    found = nb.predict(gender, found.drop("top_classes")).withColumnsRenamed(
+        {"prediction": "predicted_gender", "probability": "gender_probability"})
+    return found.select("uid", "predicted_city", "city_probability",
+                        F.col("predicted_city").eqNullSafe(F.col("address_city")).alias("city_agrees"),
+                        "predicted_gender", "gender_probability",
+                        F.col("predicted_gender").eqNullSafe(F.col("gender")).alias("gender_agrees"))
+
+
+def score_new_registrations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Persons new through the change files, scored with the city and gender models of the register.
+
+    The models are fitted on the snapshot and saved below ``model_dir``; the
+    new persons are scored from there and never influence them.
+    """
+    model_dir = model_dir or fresh_work_dir(spark, "register-models")
+    city_from_district(spark, data_dir, f"{model_dir}/city_from_district")
+    gender_from_first_name(spark, data_dir, f"{model_dir}/gender_from_first_name")
+    records, _ = parse_change_lines(read_table(spark, data_dir, "register_deltas"))
+    new = new_persons(read_table(spark, data_dir, "citizens"), records,
+                      ["address_district", "address_city", "first_name", "gender", "birth_date"])
+    return score_persons(spark, P.filter_plausible_age(P.with_birth_fields(new)),
+                         f"{model_dir}/city_from_district", f"{model_dir}/gender_from_first_name")
 
 
 def surname_from_city(spark: SparkSession, data_dir: str) -> DataFrame:

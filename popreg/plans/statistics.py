@@ -81,6 +81,15 @@ def linked_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.clusters(members).select(F.col("id").alias("uid"), "cluster_id", "cluster_size")
 
 
+def national_id_clusters_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster size: clusters, persons in them and their share of the register."""
+    sizes = linked_record_clusters(spark, data_dir).groupBy("cluster_size").agg(F.count(F.lit(1)).alias("n_persons"))
+    everyone = _citizens(spark, data_dir).select("uid").distinct().agg(F.count(F.lit(1)).alias("everyone"))
+    return sizes.join(F.broadcast(everyone)).select(
+        "cluster_size", (F.col("n_persons") / F.col("cluster_size")).cast("bigint").alias("n_clusters"), "n_persons",
+        (F.col("n_persons") / F.col("everyone")).alias("register_share"))
+
+
 def migration_stationary_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-run city shares if today's registration-to-address flows repeated (1,000 steps)."""
     checkpoint_root(spark)
