@@ -17,6 +17,7 @@ from popreg.operators import persons as P
 from popreg.operators import trend
 from popreg.operators.deltas import new_persons
 from popreg.operators.ranking import count_by
+from popreg.operators.trend_breaks import trend_segments
 from popreg.session import fresh_work_dir, materialise
 from popreg.sources import read_table
 from popreg.sources.deltas import parse_change_lines
@@ -188,11 +189,19 @@ def sampled_births_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return demo.births_per_year(P.sample_rows(people, 0.001, 2021))
 
 
+def _births_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    people = P.persons_with_age(read_table(spark, data_dir, "citizens"), ["reg_city"], plausible_only=True)
+    return count_by(people, ["reg_city", "birth_year"], "births")
+
+
+def birth_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of each registration city in which births per year follow one line."""
+    return trend_segments(_births_by_city(spark, data_dir), "reg_city", "birth_year", "births")
+
+
 def birth_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend of births per birth year for every registration city."""
-    people = P.persons_with_age(read_table(spark, data_dir, "citizens"), ["reg_city"], plausible_only=True)
-    per_year = people.groupBy("reg_city", "birth_year").agg(F.count(F.lit(1)).alias("births"))
-    fit = trend.least_squares_by_group(per_year, ["reg_city"], "birth_year", "births")
+    fit = trend.least_squares_by_group(_births_by_city(spark, data_dir), ["reg_city"], "birth_year", "births")
     return fit.select("reg_city", F.col("n").alias("n_years"), "slope", "intercept")
 
 

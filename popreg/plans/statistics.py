@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popreg.operators import approx, chisquare, linkage, markov
+from popreg.operators import approx, chisquare, linkage, markov, misspellings
 from popreg.operators import demographics as demo
 from popreg.operators import persons as P
 from popreg.operators.ranking import count_by
@@ -81,6 +81,12 @@ def linked_record_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.clusters(members).select(F.col("id").alias("uid"), "cluster_id", "cluster_size")
 
 
+def misspelt_record_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of records that differ by one typing error in a name or the birth date."""
+    columns = ["first_name", "last_name", "mother_first", "father_first", "birth_date"]
+    return misspellings.misspelt_links(_citizens(spark, data_dir), columns)
+
+
 def national_id_clusters_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster size: clusters, persons in them and their share of the register."""
     sizes = linked_record_clusters(spark, data_dir).groupBy("cluster_size").agg(F.count(F.lit(1)).alias("n_persons"))
