@@ -15,7 +15,8 @@ the words' score differences.
 Encoding loses nothing: characters without a piece become their UTF-8 bytes,
 so decoding returns the exact text.  Defined results for odd input: a null
 text has null pieces; an empty text has none; texts are encoded whole; among
-equal scores the order is always the same; further columns are kept.
+equal scores the order is always the same; an empty table stays empty; further
+columns are kept.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ import re
 from array import array
 from bisect import insort
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from heapq import nsmallest
 from typing import NamedTuple
 
 import ahocorasick
@@ -38,7 +37,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Different words whose segmentations a worker keeps.
-KEPT_WORDS = 1 << 17
+KEPT_WORDS = 1 << 19
+#: Texts whose segmentations are handed on together, as ids take more memory than text.
+FRAME_TEXTS = 256
 _SPACE = "▁"
 #: Word characters that are not letters, for a regular expression's set: digits, powers, fractions, indices.
 _NUMERAL = r"\d_\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u209f\u2460-\u24ff"
@@ -74,6 +75,39 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class KnownWords(dict[str, int]):
+    """Numbers of the words searched so far; a new word is searched when it is looked up.
+
+    For each number there is the ``ids`` of the best segmentation, its score, and how
+    much less the next ones score.  Words that were not seen since ``earlier``
+    words were set aside are forgotten with those.
+    """
+
+    def __init__(self, encoder: Encoder, earlier: KnownWords | None = None):
+        self.encoder, self.earlier = encoder, earlier
+        self.ids: list[bytes] = []
+        self.scores = np.zeros(1 << 10)
+        self.gaps = np.zeros((1 << 10, encoder.best - 1))
+
+    def __missing__(self, word: str) -> int:
+        number = len(self.ids)
+        if number == len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros(number)])
+            self.gaps = np.concatenate([self.gaps, np.zeros((number, self.gaps.shape[1]))])
+        known = self.earlier.get(word) if self.earlier else None
+        if known is not None:
+            self.ids.append(self.earlier.ids[known])
+            self.scores[number], self.gaps[number] = self.earlier.scores[known], self.earlier.gaps[known]
+        else:
+            best, ids, others = self.encoder.search(word)
+            self.ids.append(array("i", ids).tobytes())
+            self.scores[number] = best
+            self.gaps[number] = np.inf
+            self.gaps[number, :len(others)] = [less for less, _ in others]
+        self[word] = number
+        return number
+
+
 class Encoder:
     """Segments texts with one vocabulary."""
 
@@ -89,7 +123,7 @@ class Encoder:
             self.words = re.compile(words).findall
             if all(len(self.words(piece)) == 1 for piece in vocabulary.pieces):
                 break
-        self.segment = lru_cache(KEPT_WORDS)(self._kept)
+        self.known = KnownWords(self)
 
     def search(self, word: str) -> tuple[float, list[int], list[tuple[float, list[int]]]]:
         """Best score and pieces of ``word``, then the next best ones with how much less they score."""
@@ -137,22 +171,23 @@ class Encoder:
         raw = character.encode("utf-8", "surrogatepass")
         return 1, tuple([self.vocabulary.byte_ids[b] for b in raw]), self.vocabulary.byte_score * len(raw)
 
-    def _kept(self, word: str) -> tuple[float, tuple[float, ...], bytes]:
-        """What is kept of a word: its best score, how much less the next ones score, and the best ids."""
-        best, ids, others = self.search(word)
-        return best, tuple([less for less, _ in others]), array("i", ids).tobytes()
-
     def encode(self, text: str) -> tuple[np.ndarray, list[np.ndarray], list[float]]:
         """Ids of the best segmentation of ``text``, those of the next ones, and the scores of all in order."""
+        if len(self.known) >= KEPT_WORDS // 2:
+            self.known.earlier = None
+            self.known = KnownWords(self, self.known)
         words = self.words(" " + text) if text else []
-        own = list(map(self.segment, words))
+        known = self.known
+        numbers = list(map(known.__getitem__, words))
+        places = np.array(numbers, np.int64)
         less: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]  # with the words that differ from the best
-        if self.best > 1:  # only the words whose next score is closest can matter
-            for gaps, i in nsmallest(self.best - 1, [(g, i) for i, (_, g, _) in enumerate(own) if g]):
+        if self.best > 1 and words:  # only the words whose next score is closest can matter
+            gaps = known.gaps[places]
+            for i in np.argsort(gaps[:, 0], kind="stable")[:self.best - 1].tolist():
                 less = sorted([*less, *((a + b, (*chosen, (i, k))) for a, chosen in less
-                                        for k, b in enumerate(gaps))])[:self.best]
-        total = sum([score for score, _, _ in own])
-        parts = [ids for _, _, ids in own]
+                                        for k, b in enumerate(gaps[i].tolist()) if b < np.inf)])[:self.best]
+        total = float(known.scores[places].sum())
+        parts = list(map(known.ids.__getitem__, numbers))
         others = []
         for _, chosen in less[1:]:
             other = list(parts)
@@ -211,7 +246,9 @@ def encoded(text: Column, model_file: str | None = None, best: int = 2) -> Colum
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(name, vocabulary, best)
         for part in parts:
-            yield pd.DataFrame([row(encoder, t) for t in part], columns=_ENCODED.names, dtype=object)
+            for start in range(0, len(part), FRAME_TEXTS):
+                yield pd.DataFrame([row(encoder, t) for t in part.iloc[start:start + FRAME_TEXTS]],
+                                   columns=_ENCODED.names, dtype=object)
     return F.pandas_udf(of, _ENCODED)(text)
 
 
