@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Different words whose segmentations a worker keeps.
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 20
 #: Texts whose segmentations are handed on together, as ids take more memory than text.
 FRAME_TEXTS = 256
 _SPACE = "▁"
@@ -113,6 +113,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, best: int = 2):
         self.vocabulary, self.best = vocabulary, best
+        self.characters = frozenset(p for p in vocabulary.pieces if len(p) == 1)
         self.matches = ahocorasick.Automaton()
         for piece, (number, score) in vocabulary.pieces.items():
             self.matches.add_word(piece, (len(piece), (number,), score))
@@ -127,28 +128,29 @@ class Encoder:
 
     def search(self, word: str) -> tuple[float, list[int], list[tuple[float, list[int]]]]:
         """Best score and pieces of ``word``, then the next best ones with how much less they score."""
-        n, known = len(word), self.vocabulary.pieces
-        arcs = list(self.matches.iter(word))  # (last character, (length, ids, score)), by end
-        if not known.keys() >= set(word):
-            arcs += [(i, self._as_bytes(c)) for i, c in enumerate(word) if c not in known]
+        arcs = self.matches.iter(word)  # (last character, (length, ids, score)), by end
+        if not self.characters >= set(word):
+            arcs = [*arcs, *((i, self._as_bytes(c)) for i, c in enumerate(word) if c not in self.characters)]
             arcs.sort(key=lambda arc: arc[0])
-        reach = [0.0] + [float("-inf")] * n
-        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in range(n + 1)]
+        # Positions are numbered by the character before them, so the start, -1, is the last of each list.
+        reach = [float("-inf")] * len(word) + [0.0]
+        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in word]
         for last, (length, ids, score) in arcs:  # forward: the best score of reaching each position
-            end = last + 1
-            total = reach[end - length] + score
-            into[end].append((total, end - length, ids, score))
-            if total > reach[end]:
-                reach[end] = total
+            start = last - length
+            total = reach[start] + score
+            into[last].append((total, start, ids, score))
+            if total > reach[last]:
+                reach[last] = total
         # Backward: a queued arc stands for a segmentation with exactly that score, so only as many
         # as are still wanted can matter.
         found: list[tuple[float, list[int]]] = []
-        queue: list[tuple[float, int, int, float, list]] = [(reach[n], 0, n, 0.0, [])]
+        end = len(word) - 1
+        queue: list[tuple[float, int, int, float, list]] = [(reach[end], 0, end, 0.0, [])]
         made = 0
         while queue and len(found) < self.best:
             total, _, at, behind, path = queue.pop()
             room = self.best - len(found) - 1
-            while at:
+            while at >= 0:
                 arcs = into[at]
                 if len(arcs) > 1:
                     arcs.sort(reverse=True)
@@ -183,7 +185,8 @@ class Encoder:
         less: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]  # with the words that differ from the best
         if self.best > 1 and words:  # only the words whose next score is closest can matter
             gaps = known.gaps[places]
-            for i in np.argsort(gaps[:, 0], kind="stable")[:self.best - 1].tolist():
+            closest = [gaps[:, 0].argmin()] if self.best == 2 else np.argsort(gaps[:, 0], kind="stable")[:self.best - 1]
+            for i in closest:
                 less = sorted([*less, *((a + b, (*chosen, (i, k))) for a, chosen in less
                                         for k, b in enumerate(gaps[i].tolist()) if b < np.inf)])[:self.best]
         total = float(known.scores[places].sum())
