@@ -7,6 +7,8 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting to delete the shuffle files of a query when it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders that :func:`materialise` wrote in this process, by the DataFrame that reads each.
 _written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
@@ -90,10 +92,16 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts both the lineage and the logical plan (with its inferred
     constraints), so iterative jobs plan each round from a plain table
-    scan, and a lost executor never recomputes earlier rounds.
+    scan, and a lost executor never recomputes earlier rounds.  The shuffle
+    files of the write are removed with it, as nothing needs them any more.
     """
     path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(_CLEAN_UP, "false")
+    df.sparkSession.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(_CLEAN_UP, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table
