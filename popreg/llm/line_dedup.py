@@ -9,6 +9,8 @@ A shingle is known by its 64-bit hash.  The steps, all DataFrame functions:
    signature before any shuffle.
 2. Banding: lines that agree in all ``ROWS`` values of a band are candidates.
    With a similarity of 0.8 a pair is missed less than once in a thousand.
+   Candidates whose signatures differ in more than ``DIFFERING`` values are clearly
+   different and go; of similar ones that happens to less than one pair in 100,000.
 3. Verification by the Jaccard similarity of the whole sets.  Each line is
    first compared with the smallest line id of each of its band values, which
    connects most lines of a large group; then all pairs of candidates that are not
@@ -20,16 +22,19 @@ Of each component the first occurrence in order of (doc_id, line) stays.
 Defined results for odd input: a null text stays null; lines of fewer than
 ``LEAST_CHARS`` characters, blank ones included, are never removed; white
 space around a line is ignored; rows with the same id count as one document;
-further columns are kept.
+further columns are kept, but one with the name of the count of removed lines
+is replaced by it; an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popreg.operators.linkage import components_of_edges
-from popreg.session import materialise
+from popreg.session import discard, materialise
 
 SIMILARITY = 0.8
 LEAST_CHARS = 20
@@ -37,6 +42,10 @@ BANDS, ROWS = 14, 4
 SHINGLE = 5
 #: Lines of a band value that one group of a join compares with all its others.
 BLOCK = 4096
+#: Signature values in which candidates may differ; compared by four bits each.
+DIFFERING = 24
+#: Neighbouring shingles that are hashed together.
+STEP = 4
 #: Tables of at most this many small rows are sent to every task instead of shuffling the texts to them.
 BROADCAST_ROWS = 1_000_000
 
@@ -68,17 +77,36 @@ def _sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _banded(lines: DataFrame) -> DataFrame:
-    """(line_id, band): the band values of every line."""
-    coded = lines.select("line_id", F.encode("line", "UTF-32").alias("coded"))
-    hashed = coded.select("line_id", "coded", F.explode(_places(F.col("coded"))).alias("place")).select(
-        "line_id", _shingle(F.col("coded"), F.col("place")).alias("h"))
-    # The order of h XOR c is another random order for every constant c.
-    minima = [F.min(F.shiftright(F.col("h").bitwiseXOR(F.xxhash64(F.lit(i))), 32).cast("int")).alias(f"m{i}")
-              for i in range(BANDS * ROWS)]
-    signatures = hashed.groupBy("line_id").agg(*minima)
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(line_id, bands, code): the band values of every line, and four bits of each signature value."""
+    last = F.length("coded") / 4 - SHINGLE
+    coded = lines.select("line_id", F.encode("line", "UTF-32").alias("coded")).withColumn("last", last.cast("int"))
+    starts = coded.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(STEP))))
+    hashed = starts.select("line_id", *[_shingle(F.col("coded"), F.least(F.col("place") + i, F.col("last"))).alias(f"h{i}")
+                                        for i in range(STEP)])
+
+    def smallest(number: int) -> Column:
+        # The order of h XOR c is another random order for every constant c.
+        mixed = [F.col(f"h{i}").bitwiseXOR(F.xxhash64(F.lit(number))) for i in range(STEP)]
+        return F.min(F.shiftright(F.least(*mixed), 32).cast("int")).alias(f"m{number}")
+
+    minima = hashed.groupBy("line_id").agg(*[smallest(i) for i in range(BANDS * ROWS)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS + r}") for r in range(ROWS)]) for b in range(BANDS)])
-    return signatures.select("line_id", F.explode(bands).alias("band"))
+
+    def packed(row: int) -> Column:
+        bits = [F.shiftleft(F.col(f"m{b * ROWS + row}").bitwiseAND(15).cast("long"), 4 * b) for b in range(BANDS)]
+        return reduce(Column.bitwiseOR, bits).alias(f"c{row}")
+
+    return minima.select("line_id", bands.alias("bands"), F.struct(*[packed(r) for r in range(ROWS)]).alias("code"))
+
+
+def _close(a: str, b: str) -> Column:
+    """Whether two codes differ in at most ``DIFFERING`` values."""
+    def differing(row: int) -> Column:
+        bits = F.col(f"{a}.c{row}").bitwiseXOR(F.col(f"{b}.c{row}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+    return sum(differing(r) for r in range(ROWS)) <= DIFFERING
 
 
 def _similar(a: Column, b: Column, similarity: float) -> Column:
@@ -87,55 +115,66 @@ def _similar(a: Column, b: Column, similarity: float) -> Column:
             & (shared >= similarity * (F.size(a) + F.size(b) - shared)))
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (hi, lo) whose lines are similar."""
+    both = (pairs.join(texts.select(F.col("line_id").alias("lo"), F.col("line").alias("a")), on="lo")
+            .join(texts.select(F.col("line_id").alias("hi"), F.col("line").alias("b")), on="hi"))
+    # As fields of an outer function's variable both sets are made once.
+    sets = F.array(F.struct(_shingles(F.col("a")).alias("a"), _shingles(F.col("b")).alias("b")))
+    return both.filter(F.exists(sets, lambda x: _similar(x.a, x.b, similarity))).select("hi", "lo")
+
+
 def links(lines: DataFrame, similarity: float = SIMILARITY, connecting: bool = False) -> DataFrame:
     """Edges (hi, lo) between different lines of at least the given Jaccard similarity.
 
     With ``connecting``, edges between lines that others connect may be left out.
     """
-    banded = materialise(_banded(lines), "line-bands")
-    groups = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo")).filter("n > 1")
-    members = materialise(banded.join(materialise(groups, "line-groups"), on="band"), "line-members")
-    texts = materialise(lines.join(_sized(materialise(members.select("line_id").distinct(), "line-wanted")),
-                                   on="line_id", how="left_semi").dropDuplicates(["line_id"]).select("line_id", "line"),
-                        "line-texts")
-    pairs = members.filter("lo < line_id").select("lo", F.col("line_id").alias("hi")).distinct()
-    both = (pairs.join(texts.select(F.col("line_id").alias("lo"), F.col("line").alias("a")), on="lo")
-            .join(texts.select(F.col("line_id").alias("hi"), F.col("line").alias("b")), on="hi"))
-    # As fields of an outer function's variable both sets are made once.
-    sets = F.array(F.struct(_shingles(F.col("a")).alias("a"), _shingles(F.col("b")).alias("b")))
-    found = materialise(both.filter(F.exists(sets, lambda x: _similar(x.a, x.b, similarity))).select("hi", "lo"),
-                        "line-links")
+    signed = materialise(_signatures(lines), "line-signatures")
+    banded = signed.select("line_id", F.explode("bands").alias("band"))
+    groups = materialise(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("lo"))
+                         .filter("n > 1"), "line-groups")
+    members = materialise(banded.join(groups, on="band"), "line-members")
+    codes = materialise(signed.select("line_id", "code").join(members.select("line_id").distinct(), on="line_id",
+                                                              how="left_semi"), "line-codes")
+    discard(signed, groups)
+    pairs = (members.filter("lo < line_id").select("lo", F.col("line_id").alias("hi")).distinct()
+             .join(codes.select(F.col("line_id").alias("lo"), F.col("code").alias("a")), on="lo")
+             .join(codes.select(F.col("line_id").alias("hi"), F.col("code").alias("b")), on="hi"))
+    pairs = materialise(pairs.filter(_close("a", "b")).select("hi", "lo"), "line-pairs")
+    found = materialise(_verified(pairs, _texts(lines, pairs), similarity), "line-links")
     parts = members.filter("n > 2").select("line_id", "band", F.col("line_id").alias("part"))
     if connecting:
         known = components_of_edges(found).withColumnRenamed("id", "line_id")
         parts = parts.join(known, on="line_id", how="left").select(
             "line_id", "band", F.coalesce("component", "part").alias("part"))
-    return found.unionByName(_between_parts(materialise(parts, "line-parts"), texts, similarity)).distinct()
+    more = materialise(_between_parts(parts, codes), "line-pairs")
+    rest = materialise(_verified(more, _texts(lines, more), similarity), "line-links")
+    discard(members, codes, pairs, more)
+    return found.unionByName(rest).distinct()
+
+
+def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(line_id, line) of the lines in the pairs."""
+    wanted = materialise(pairs.select(F.explode(F.array("hi", "lo")).alias("line_id")).distinct(), "line-wanted")
+    return lines.select("line_id", "line").join(_sized(wanted), on="line_id", how="left_semi").dropDuplicates(["line_id"])
 
 
-def _between_parts(parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Edges (hi, lo) between all similar lines that share a band value but not their ``part``."""
+def _between_parts(parts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Pairs (hi, lo) of close lines that share a band value but not their ``part``."""
     # Of two lines in different parts, one at least is outside the largest part of their band value.
+    parts = materialise(parts, "line-parts")
     sizes = (parts.groupBy("band", "part").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
              .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("n"),
                   F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
-    unsettled = materialise(parts.join(sizes, on="band").select(
+    lines = materialise(parts.join(sizes, on="band").select(
         "line_id", "band", "part", (F.col("part") != F.col("largest")).alias("outside"),
-        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "line-unsettled")
-    bands = unsettled.groupBy("line_id").agg(F.collect_set("band").alias("bands"))
-    lines = unsettled.join(bands.join(texts, on="line_id"), on="line_id")
-
-    def dealt(rows: DataFrame, block: Column) -> DataFrame:
-        # Texts are a fraction of their sets, so the sets are made after the shuffle.
-        return rows.withColumn("block", block).repartition("band", "block").withColumn("own", _shingles(F.col("line")))
-
-    a = dealt(lines, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
-    b = dealt(lines.filter("outside"), F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).alias("b")
-    once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.block") == F.col("b.block"))
-                  & (F.col("a.part") != F.col("b.part")) & (~F.col("a.outside") | (F.col("a.line_id") < F.col("b.line_id")))
-                  & once & _similar(F.col("a.own"), F.col("b.own"), similarity)).select(
-        F.greatest("a.line_id", "b.line_id").alias("hi"), F.least("a.line_id", "b.line_id").alias("lo"))
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")).join(codes, on="line_id"), "line-unsettled")
+    a = lines.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
+    b = lines.filter("outside").withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).alias("b")
+    found = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.block") == F.col("b.block"))
+                   & (F.col("a.part") != F.col("b.part")) & (~F.col("a.outside") | (F.col("a.line_id") < F.col("b.line_id")))
+                   & _close("a.code", "b.code"))
+    return found.select(F.greatest("a.line_id", "b.line_id").alias("hi"), F.least("a.line_id", "b.line_id").alias("lo")).distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
