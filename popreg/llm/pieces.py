@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Different words whose segmentations a worker keeps.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 3 << 18
 #: Texts whose segmentations are handed on together, as ids take more memory than text.
 FRAME_TEXTS = 256
 _SPACE = "▁"
