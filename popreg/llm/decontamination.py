@@ -80,8 +80,9 @@ def build_index(items: list[tuple[Any, str | None]], words: int = WORDS, thresho
             short[size] = hashes[own][order], owner[own][order]
     owner, hashes = shingles(split, words)
     by_class: dict[int, list[tuple[int, np.ndarray]]] = {}
-    for i in np.unique(owner).tolist():
-        own = np.unique(hashes[owner == i])
+    found, starts = np.unique(owner, return_index=True)  # shingles stand in order of their items
+    for i, part in zip(found.tolist(), np.split(hashes, starts[1:])):
+        own = np.unique(part)
         by_class.setdefault(len(own).bit_length() - 1, []).append((i, own))
     classes = {}
     for level, members in by_class.items():
