@@ -135,13 +135,13 @@ def top_surnames_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oldest_man(spark: SparkSession, data_dir: str) -> DataFrame:
     """The man with the earliest birth year, no plausibility filter."""
-    people = _persons(spark, data_dir, "gender", "first_name", "last_name", with_age=True)
-    return demo.oldest_person(people, demo.MALE)
+    # Copies of a record cannot change who is first.
+    return demo.oldest_person(P.with_birth_fields(_citizens(spark, data_dir)), demo.MALE)
 
 
 def oldest_person_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest-born plausible-age person of each registration city."""
-    people = _persons(spark, data_dir, "reg_city", "first_name", "last_name", plausible_only=True)
+    people = P.filter_plausible_age(P.with_birth_fields(_citizens(spark, data_dir)))
     return demo.oldest_person_by_city(people)
 
 
