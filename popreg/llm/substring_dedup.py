@@ -1,41 +1,42 @@
 """Substring deduplication: passages that repeat are kept once.
 
-Texts are cut where sentences start and, within them, at words chosen by
-content: of every ``WINDOW`` consecutive words, the one with the smallest
-hash.  Equal passages are therefore cut alike, whatever surrounds them.  From
-each cut on, and back from each cut, the shortest run of at least ``WORDS``
-words is hashed, so every passage of 50 words holds a whole run.  Runs with
-the same words are found over all documents at once.  The document with the
-smallest id that has a run keeps it; in every other document, and where it
-recurs within one, the words it covers are removed.  Up to ``2 * WINDOW``
-words at either end of a passage can stay.
+Texts are cut into sentences, and sentences of more than ``LONGEST`` words
+further: of every ``LONGEST`` consecutive words in one, at the word with the
+smallest hash.  Equal passages are therefore cut alike, whatever surrounds
+them.  From each cut on, and back from each cut, the shortest run of sentences
+with at least ``WORDS`` words is hashed; it always has several.  Every passage
+of more than ``2 * LONGEST + WORDS`` words holds a whole run, also one that
+starts and ends within sentences.  Runs with the same words are found over all
+documents at once.  The document with the smallest id that has a run keeps it;
+in every other document, and where it recurs within one, its sentences are
+removed whole.
 
 A word is a run of letters and digits; in scripts without spaces between
 words each character is one.  Positions count code points; a span reaches to
 the start of the word that follows it.  Defined results for odd input: a null
 or empty text has no runs; a text with fewer words than a run is never
 changed; case, punctuation and white space are ignored; rows with the same id
-count as one document; further columns are kept.
+count as one document; an empty table gives an empty result; further columns
+are kept, but one with the name of the result's own column gives way to it.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from popreg.llm.words import words_of
+from popreg.llm.words import BATCH_CHARS, mix, words_of
 from popreg.session import materialise
 
 WORDS = 20
-WINDOW = 8
-_END = re.compile(r"(?<=[.!?…])\s+|\s*\n\s*|(?<=[。！？])")
+LONGEST = 15
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
 def _lower(text: str) -> str:
@@ -44,27 +45,78 @@ def _lower(text: str) -> str:
     return lowered if len(lowered) == len(text) else "".join([x if len(x := c.lower()) == 1 else c for c in text])
 
 
-def runs(text: str | None, words: int = WORDS) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of every run of a text."""
-    text = text or ""
-    if len(text) < words:
-        return []
-    split = words_of([_lower(text)])
+@cache
+def _marks() -> np.ndarray:
+    """1 for a mark that ends a sentence before white space, 2 for one that always does, 4 for white space."""
+    marks = np.zeros(0x110000, np.uint8)
+    marks[[ord(c) for c in ".!?…"]] = 1
+    marks[[ord(c) for c in "\n。！？"]] = 2
+    marks[[c for c in range(0x3001) if chr(c).isspace()]] |= 4
+    return marks
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
+
+
+def _sliding(pick: Callable[..., np.ndarray], x: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` consecutive values."""
+    if len(x) < width:
+        return x[:0]
+    size = 1
+    while 2 * size <= width:
+        x = pick(x[:-size], x[size:])
+        size *= 2
+    return pick(x[:len(x) - width + size], x[width - size:])
+
+
+def _cuts(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Words at which a sentence or a part of a long one starts, and the number of words; ``sentence`` numbers each."""
+    n = len(hashes)
+    start = np.concatenate([[True], sentence[1:] != sentence[:-1]])
+    if n >= LONGEST:
+        whole = np.zeros(n + LONGEST - 1, np.uint64)
+        own = sentence[:n - LONGEST + 1] == sentence[LONGEST - 1:]
+        size = np.bincount(sentence)[sentence[:n - LONGEST + 1]]
+        whole[LONGEST - 1:n] = np.where(own & (size > LONGEST), _sliding(np.minimum, hashes, LONGEST), 0)
+        # A word is the smallest of some window if the largest of its windows' minima is its own hash.
+        start |= _sliding(np.maximum, whole, LONGEST) == hashes
+    return np.append(np.flatnonzero(start), n)
+
+
+def runs(texts: Sequence[str | None], words: int = WORDS) -> pd.DataFrame:
+    """Every run of the texts: ``text`` (its place in ``texts``), ``run`` (hash), ``start``, ``end``, ``again``.
+
+    ``again`` is true for all but the first of the runs of one text that are equal.
+    """
+    lowered = [_lower(t or "") for t in texts]
+    split = words_of(lowered)
     n = len(split.hash)
-    if n < words:
-        return []
-    chosen = [0, n]
-    if n >= WINDOW:  # of equal words the last one
-        windows = np.lib.stride_tricks.sliding_window_view(split.hash[::-1], WINDOW)
-        chosen = np.concatenate([chosen, n - 1 - (np.argmin(windows, axis=1) + np.arange(len(windows)))])
-    cuts = np.unique(np.concatenate([chosen, np.searchsorted(split.start, [m.end() for m in _END.finditer(text)])]))
-    cuts = cuts.astype(np.int64)
+    codes = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.fromiter(map(len, lowered), np.int64, len(lowered))
+    offset = (np.cumsum(lengths + 1) - lengths - 1)[split.text]
+    marks = _marks()[codes]
+    ends = (marks & 2 > 0) | (marks & 1 > 0) & np.append(marks[1:] & 4 > 0, True)
+    # Every text ends with a line end, so no sentence reaches into the next text.
+    sentence = np.concatenate([[0], np.cumsum(ends)])[split.start + offset]
+    cuts = _cuts(split.hash, np.unique(sentence, return_inverse=True)[1]) if n else np.zeros(1, np.int64)
     last = np.searchsorted(cuts, cuts + words)
     first = np.searchsorted(cuts, cuts - words, side="right") - 1
-    on, back = last < len(cuts), first >= 0
-    pairs = set(zip(cuts[on].tolist(), cuts[last[on]].tolist())) | set(zip(cuts[first[back]].tolist(), cuts[back].tolist()))
-    hashes, whole, starts = split.hash.tobytes(), xxhash.xxh64_intdigest, [*split.start.tolist(), len(text)]
-    return [(whole(hashes[8 * i:8 * j]), starts[i], starts[j]) for i, j in sorted(pairs)]
+    on, back, every = last < len(cuts), first >= 0, np.arange(len(cuts))
+    pairs = np.unique(np.concatenate([every[on] * len(cuts) + last[on], first[back] * len(cuts) + every[back]]))
+    i, j = cuts[pairs // len(cuts)], cuts[pairs % len(cuts)]
+    within = split.text[i] == split.text[j - 1] if n else np.zeros(0, bool)
+    i, j = i[within], j[within]
+    # A run's hash is a difference of sums over the words before its end and its start.
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(split.hash * _powers(_BASE, n), dtype=np.uint64)])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), n)
+    text = split.text[i]
+    next_start = np.append(split.start, 0)[j]
+    same = np.append(split.text, -1)[j] == text
+    found = pd.DataFrame({"text": text, "run": mix((total[j] - total[i]) * inverse[i]).view(np.int64),
+                          "start": split.start[i].astype(np.int32),
+                          "end": np.where(same, next_start, lengths[text]).astype(np.int32)})
+    return found.assign(again=found.duplicated(["text", "run"]))
 
 
 _RUN = T.StructType([T.StructField("run", T.LongType()), T.StructField("start", T.IntegerType()),
@@ -76,19 +128,12 @@ def _all_runs(docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
 
     def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [runs(t, words) for t in part["text"]]
-            flat = [r for own in found for r in own]
-            again = []  # of the runs with equal hashes in one text, all but the first
-            for own in found:
-                seen: set[int] = set()
-                for h, _, _ in own:
-                    again.append(h in seen)
-                    seen.add(h)
-            yield pd.DataFrame({
-                "doc_id": part["doc_id"].repeat([len(own) for own in found]).reset_index(drop=True),
-                "run": np.array([h for h, _, _ in flat], np.uint64).view(np.int64),
-                "start": np.array([a for _, a, _ in flat], np.int32),
-                "end": np.array([b for _, _, b in flat], np.int32), "again": np.array(again, bool)})
+            # About BATCH_CHARS characters at a time; a longer text makes a batch alone.
+            batch = part["text"].str.len().fillna(0).cumsum() // BATCH_CHARS
+            for _, own in part.groupby(batch.astype("int64"), sort=False):
+                found = runs(own["text"].tolist(), words)
+                found.insert(0, "doc_id", own["doc_id"].to_numpy()[found.pop("text")])
+                yield found
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(scan, schema)
 
@@ -125,4 +170,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pd.Series([_without(t or "", s) for t, s in zip(texts, own)], dtype=object)
 
     cut = F.pandas_udf(rest, T.StringType())(F.col(text), F.col("__spans"))
-    return docs.join(spans, docs[doc_id].eqNullSafe(F.col("__id"))).withColumn(text, cut).drop("__id", "__spans")
+    return docs.drop(kept_in).join(spans, F.col(doc_id).eqNullSafe(F.col("__id"))).withColumn(text, cut).drop(
+        "__id", "__spans")

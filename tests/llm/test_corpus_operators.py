@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -153,15 +154,59 @@ def test_repeated_passages_stay_once(spark):
 
 def test_every_long_passage_holds_a_common_run():
     r = random.Random(8)
-    for i in range(300):
-        spaced = i % 3
-        passage = words(2000 + i, 50) if spaced else "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(50))
+    for i in range(400):
+        passage = words(2000 + i, 50) if i % 4 else "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(50))
+        if i % 4 > 1:  # sentences of any length
+            passage = " ".join(w + "." * (r.random() < 0.1 * (i % 4 - 1)) for w in passage.split())
         one, two = (f"{words(3000 + i, r.randrange(40))} {passage} {words(seed + i, r.randrange(40))}" for seed in (4000, 5000))
-        found = {h: one[a:b] for h, a, b in substring_dedup.runs(one)}
-        shared = [found[h] for h, _, _ in substring_dedup.runs(f"İ {words(6000 + i, 30)} {two[two.index(passage):]}") if h in found]
+        own = substring_dedup.runs([f"İ {words(6000 + i, 30)} {two[two.index(passage):]}", None, one])
+        other = set(own.run[own.text == 0])
+        shared = [one[x.start:x.end] for x in own.itertuples() if x.text == 2 and x.run in other]
         assert shared and all(x.strip() in passage for x in shared)
 
 
+def sentence_runs(text):
+    """(words, start, end) of every run of a text whose sentences have at most 15 words, by definition."""
+    places = [(m.start(), m.end()) for m in re.finditer(r"[a-z0-9]+", text.lower())]
+    cuts = [k for k in range(len(places)) if not k or re.search(r"[.!?]\s|\n", text[places[k - 1][1]:places[k][0]])]
+    cuts.append(len(places))
+    found = set()
+    for a in cuts:
+        found |= {(a, min(b for b in cuts if b >= a + 20))} if a + 20 <= len(places) else set()
+        found |= {(max(b for b in cuts if b <= a - 20), a)} if a >= 20 else set()
+    starts = [s for s, _ in places] + [len(text)]
+    return [(tuple(text.lower()[s:e] for s, e in places[a:b]), starts[a], starts[b]) for a, b in sorted(found)]
+
+
+def test_texts_without_repeated_sentences_equal_brute_force(spark):
+    r = random.Random(31)
+    stock = [words(7000 + i, r.randint(1, 15)).capitalize() + r.choice([". ", "!\n", "? "]) for i in range(120)]
+    texts = {}
+    for i in range(60):  # made of passages of a common stock, so that repeats overlap, recur and meet at their ends
+        parts = [stock[k:k + r.randint(1, 9)] for k in (r.randrange(120) for _ in range(r.randint(1, 6)))]
+        texts[i] = "".join(s for part in parts for s in part)
+    texts[60] = "".join(stock[:30]) + words(7999, 1)
+    texts[61] = "".join(stock) * 8  # a long text that repeats itself
+    first = {}
+    for i, text in texts.items():
+        for run, _, _ in sentence_runs(text):
+            first.setdefault(run, i)
+    want = {}
+    for i, text in texts.items():
+        seen, gone, keepers = set(), set(), set()
+        for run, start, end in sentence_runs(text):
+            if first[run] != i or run in seen:
+                gone.update(range(start, end))
+                keepers.add(first[run])
+            seen.add(run)
+        if gone:
+            want[i] = ("".join(c for k, c in enumerate(text) if k not in gone).strip(), keepers)
+    docs = frame(spark, texts.items()).withColumn("kept_in", F.lit("replaced"))
+    found = substring_dedup.remove_repeats(docs)
+    assert found.columns == ["doc_id", "text", "lang", "item_id", "kept_in"]
+    assert {x.doc_id: (x.text, set(x.kept_in)) for x in found.collect()} == want
+
+
 def test_differencing_balances_and_keeps_all():
     sizes = [8, 7, 6, 5, 4]
     sets = sharding.differencing([(0, []), (s, [i])] for i, s in enumerate(sizes))
