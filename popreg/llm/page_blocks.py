@@ -10,6 +10,7 @@ where the next one starts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -26,17 +27,30 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMING = {"class", "id", "role", "aria-label", "itemprop"}
 
 
+class Element(NamedTuple):
+    """An open element; what holds for it and all around it is shared with those around it where nothing is new."""
+
+    tag: str
+    parent: str
+    above: frozenset[str]
+    nearest: tuple[str, ...]  # words of the names of the nearest element that has any
+
+
+_OUTSIDE = Element("", "", frozenset(["above "]), ())
+
+
 class Block(NamedTuple):
     text: str
     linked: int  # characters of ``text`` that are in links
-    above: tuple[tuple[str, tuple[str, ...]], ...]  # (tag, words of its names) from the root down
+    inside: Element
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.silent: list[str] = []
@@ -44,9 +58,21 @@ class _Reader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, min(self.linked, len(text)), tuple(self.open)))
+            self.blocks.append(Block(text, min(self.linked, len(text)), self.open[-1] if self.open else _OUTSIDE))
         self.parts, self.linked, self.links = [], 0, 0
 
+    def enter(self, tag: str, names: tuple[str, ...]) -> None:
+        own = {f"above {tag}", *(f"named {w}" for w in names)}
+        around = self.open[-1] if self.open else Element("", "", frozenset(), ())
+        above = around.above if own <= around.above else around.above | own
+        self.open.append(Element(tag, around.tag, above, names or around.nearest))
+        self.tags[tag] += 1
+
+    def leave(self) -> str:
+        tag = self.open.pop().tag
+        self.tags[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
             self.silent.append(tag)
@@ -59,11 +85,11 @@ class _Reader(HTMLParser):
         elif tag in BLOCKS:
             self.flush()
             closes = _CLOSES.get(tag, {"p"})
-            while self.open and self.open[-1][0] in closes:
-                self.open.pop()
+            while self.open and self.open[-1].tag in closes:
+                self.leave()
             if tag != "hr":
                 names = " ".join(v or "" for k, v in attrs if k in _NAMING)
-                self.open.append((tag, tuple(w.lower() for w in _NAME.findall(names))))
+                self.enter(tag, tuple(w.lower() for w in _NAME.findall(names)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SILENT:
@@ -76,10 +102,8 @@ class _Reader(HTMLParser):
             self.links = 0
         elif tag in BLOCKS:
             self.flush()
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
-                    del self.open[i:]
-                    break
+            while self.tags[tag] and self.leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -103,17 +127,14 @@ def _step(value: float, limits: tuple[float, ...]) -> int:
 def features(block: Block) -> list[str]:
     """Names of what holds for a block: elements above it, their names' words, and the form of its text."""
     text, n = block.text, len(block.text)
-    tags = [t for t, _ in block.above] or [""]
-    words = text.count(" ") + 1
-    found = {f"above {t}" for t in tags}
-    found.update(f"named {w}" for _, names in block.above for w in names)
+    words, around = text.count(" ") + 1, block.inside
     # The nearest element that has names says most about a block.
-    found.update(f"nearest {w}" for w in next((names for _, names in reversed(block.above) if names), ()))
-    found |= {f"in {tags[-1]}", f"within {tags[-2] if len(tags) > 1 else ''} {tags[-1]}",
-              f"words {_step(words, (2, 4, 8, 16, 32, 64))}", f"links {_step(block.linked / n, (0.01, 0.3, 0.7))}",
-              f"stops {_step(sum(map(text.count, '.!?')), (1, 2, 4))}", f"commas {_step(text.count(','), (1, 3))}"}
+    found = around.above.union(f"nearest {w}" for w in around.nearest) | {
+        f"in {around.tag}", f"within {around.parent} {around.tag}",
+        f"words {_step(words, (2, 4, 8, 16, 32, 64))}", f"links {_step(block.linked / n, (0.01, 0.3, 0.7))}",
+        f"stops {_step(sum(map(text.count, '.!?')), (1, 2, 4))}", f"commas {_step(text.count(','), (1, 3))}"}
     if text[-1] in ".!?:…\"”»":
-        found.add("ends")
+        found |= {"ends"}
     if text[0] in "©®™" or "©" in text:
-        found.add("copyright")
+        found |= {"copyright"}
     return sorted(found)
