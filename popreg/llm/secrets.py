@@ -15,7 +15,8 @@ is given for the spans of fixed form, which are always reported.
 
 Positions count code points; ends are exclusive.  Defined results for odd
 input: a null text is empty and has no spans; repeated rows are each scanned;
-texts are scanned whole; further columns are kept.
+texts are scanned whole; an empty table gives an empty result; further columns
+are kept.
 """
 
 from __future__ import annotations
@@ -118,6 +119,7 @@ def scan(text: str | None) -> list[Span]:
     fixed = [(s.start, s.end, s.end - s.start if s.kind == "hex" else 0) for s in spans]
     blocks = [m.span() for m in _PEM.finditer(text) if _SENSITIVE.search(m[1])]
     block, last = 0, -1  # the PEM block at or after the candidate, and the end of the last one in sensitive context
+    ahead, near = 0, []  # how many spans of fixed form start before the candidate's end, and those not yet passed
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
         while block < len(blocks) and blocks[block][1] <= start:
@@ -126,8 +128,11 @@ def scan(text: str | None) -> list[Span]:
                 or block < len(blocks) and blocks[block][0] < start):
             continue
         last = end
-        if not _MIXED.match(m[0]) or any(
-                start < b and a < end and (not run or 2 * run >= end - start) for a, b, run in fixed):
+        near = [(b, run) for b, run in near if start < b]
+        while ahead < len(fixed) and fixed[ahead][0] < end:
+            near += [fixed[ahead][1:]] * (start < fixed[ahead][1])
+            ahead += 1
+        if not _MIXED.match(m[0]) or any(not run or 2 * run >= end - start for _, run in near):
             continue
         if (value := novelty(text, start, end)) >= LEAST_NOVELTY:
             spans.append(Span("novel", start, end, value))
