@@ -31,6 +31,8 @@ from popreg.llm.joins import join_spread
 from popreg.session import materialise
 
 SHARDS = 8
+#: Documents to a bucket, about: one task combines the groups of one bucket.
+BUCKET = 1 << 16
 #: Slots are numbered in this many runs per shard.
 _RUNS = 1 << 12
 
@@ -72,10 +74,9 @@ def _alone(size: int, member: object, shards: int) -> list[tuple[int, list]]:
     return [(0, [])] * (shards - 1) + [(size, [member])]
 
 
-def assign_shards(groups: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """(key, shard) for groups (key: string, size: bigint)."""
+def assign_shards(groups: DataFrame, shards: int = SHARDS, buckets: int = 1) -> DataFrame:
+    """(key, shard) for groups (key: string, size: bigint), combined in ``buckets`` tasks and then as a whole."""
     spark = groups.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("part", T.IntegerType()),
                            T.StructField("key", T.StringType()), T.StructField("size", T.LongType())])
 
@@ -107,7 +108,9 @@ def shard_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col(doc_id).alias("doc_id"), (F.octet_length(content) + F.lit(1)).cast("long").alias("size"),
         F.crc32(content).alias("text_crc32"), F.sha2(content, 256).alias("key")), "shard-rows")
     groups = rows.groupBy("key").agg(F.sum("size").alias("size"))
-    placed = materialise(join_spread(rows, assign_shards(groups, shards), "key", F.col("doc_id")).withColumn(
+    # The number of buckets follows from the documents alone, so the same documents always get the same shards.
+    places = assign_shards(groups, shards, 1 + rows.count() // BUCKET)
+    placed = materialise(join_spread(rows, places, "key", F.col("doc_id")).withColumn(
         "run", F.pmod(F.xxhash64("doc_id"), F.lit(_RUNS))), "shard-placed")
     # Bounded: one row per shard and run.
     counts = placed.groupBy("shard", "run").agg(F.count(F.lit(1)).alias("n"))
