@@ -19,6 +19,7 @@ none every text gets ``und``; further columns are ignored or kept.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from itertools import combinations
@@ -26,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,8 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 SAMPLE = 1_000
+#: Tasks that merge the hashes which all others found smallest.
+MERGES = 16
 FEATURES = 1 << 15
 #: Texts whose prediction is less certain than this are rejected by :func:`keep_identified`.
 LEAST_SCORE = 0.3
@@ -175,14 +178,31 @@ def predict(model: Model, texts: Sequence[str | None]) -> tuple[list[str], np.nd
     return langs, np.concatenate(scores) if scores else np.zeros(0)
 
 
+def _grouped(rows: Sequence[tuple[str, int]]) -> dict[str, list[int]]:
+    own: dict[str, list[int]] = {}
+    for name, value in rows:
+        own.setdefault(name, []).append(value)
+    return own
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE,
           families: Mapping[str, str] = FAMILIES) -> Model:
     """Fit on at most ``sample`` different texts of each language, those with the smallest hashes."""
     known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
-    last = (known.select("lang", "hash").withColumn("rank", rank).filter(F.col("rank") <= sample)
-            .groupBy("lang").agg(F.max("hash")).collect())
+
+    def smallest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: dict[str, np.ndarray] = {}
+        for part in parts:
+            for name, own in part.groupby("lang")["hash"]:
+                kept[name] = np.unique(np.append(kept.get(name, np.zeros(0, np.int64)), own.to_numpy()))[:sample]
+        for name, own in kept.items():
+            yield pd.DataFrame({"lang": name, "hash": own})
+
+    # Each task passes on at most ``sample`` hashes of a language; the last MERGES tasks bound what arrives here.
+    hashes = known.select("lang", "hash").mapInPandas(smallest, "lang string, hash long")
+    merged = hashes.repartition(MERGES, "hash").mapInPandas(smallest, "lang string, hash long").collect()
+    last = [(name, max(heapq.nsmallest(sample, own))) for name, own in _grouped(merged).items()]
     if not last:
         return fit([], families)
     chosen = F.lit(False)
