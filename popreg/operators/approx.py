@@ -43,9 +43,8 @@ def approx_quantiles(df: DataFrame, value: str, qs: list[float],
 def heavy_hitters(df: DataFrame, value: str, share: float) -> DataFrame:
     """Values held by at least ``share`` of the non-null rows: (value, n).
 
-    Counts are a single grouped aggregate with map-side combining; only the
-    grand total (one number) reaches the driver to set the threshold.
+    Counts are a single grouped aggregate with map-side combining; their sum
+    is a subquery on the same shuffled counts, so the rows are read once.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.filter(F.col("n") >= F.lit(share * total))
+    return counts.filter(F.col("n") >= F.lit(share) * counts.agg(F.sum("n")).scalar())
