@@ -11,7 +11,8 @@ The model is trained on ``TRAINING_PAGES`` labelled pages (see
 
 Defined results for odd input: a null or empty page, or one without article,
 has the empty text; broken markup is read as browsers do; pages are read
-whole and nothing of the article is shortened; further columns are kept.
+whole and nothing of the article is shortened; an empty table gives an empty
+result; further columns are kept.
 """
 
 from __future__ import annotations
