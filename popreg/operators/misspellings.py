@@ -4,35 +4,50 @@ Two texts are one edit apart when leaving out one character at the same place
 makes them equal (a replaced character), or when leaving out a character of
 one gives the other (an added one).  So records meet on shortened forms of the field,
 together with all their other fields, and no record is compared with all that
-share a name.  Records are first reduced to distinct texts, and only
-those are shortened whose other fields occur with another text too.
+share a name.
+
+Most records share their other fields with nobody.  Each field is looked at on its
+own, with the other fields as a 128-bit hash, and only records whose others occur with a
+second text are kept and shortened.  So one narrow row per record is shuffled at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from popreg.session import materialise
+
+
+_GROUP = ["code", "check"]
 
-def _others(columns: Sequence[str], field: str) -> Column:
-    return F.struct(*[F.when(F.lit(c != field), F.col(c)).alias(c) for c in columns])
 
+def one_edit_pairs(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """(group, a, b) for all distinct texts ``value`` of a group that are one edit apart."""
+    # Each text as it is, at place 0, and without the character at every other place.
+    forms = values.select(*group, "value", F.explode(F.sequence(F.lit(0), F.length("value"))).alias("place")).withColumn(
+        "form", F.expr("if(place = 0, value, concat(substring(value, 1, place - 1), substring(value, place + 1)))"))
+    # Texts with a common form are at most as many as there are characters to add to it.
+    same = Window.partitionBy(*group, "form")
+    shared = (forms.withColumn("low", F.min("value").over(same)).withColumn("high", F.max("value").over(same))
+              .filter("low < high").groupBy(*group, "form").agg(F.collect_list(F.struct("place", "value")).alias("texts")))
+    each = shared.select(*group, "texts", F.explode("texts").alias("x")).select(*group, "x", F.explode("texts").alias("y"))
+    replaced = (F.col("x.place") > 0) & (F.col("x.place") == F.col("y.place")) & (F.col("x.value") < F.col("y.value"))
+    added = (F.col("x.place") == 0) & (F.col("y.place") > 0)
+    return each.filter(replaced | added).select(*group, F.col("x.value").alias("a"), F.col("y.value").alias("b")).distinct()
 
-def one_edit_pairs(values: DataFrame) -> DataFrame:
-    """(field, rest, a, b) for all texts ``value`` of a (field, rest) that are one edit apart."""
-    place = F.explode(F.sequence(F.lit(1), F.length("value")))
-    shorter = values.filter(F.length("value") > 0).select("field", "rest", "value", place.alias("place")).withColumn(
-        "form", F.expr("concat(substring(value, 1, place - 1), substring(value, place + 1))"))
-    group = ["field", "rest"]
-    twin = shorter.withColumnRenamed("value", "other")
-    replaced = (shorter.join(twin, on=[*group, "place", "form"]).filter(F.col("value") < F.col("other"))
-                .select(*group, F.col("value").alias("a"), F.col("other").alias("b")))
-    added = (shorter.select(*group, "form", F.col("value").alias("b")).distinct()
-             .join(values.withColumnRenamed("value", "form"), on=[*group, "form"])
-             .select(*group, F.col("form").alias("a"), "b"))
-    return replaced.unionByName(added)
+
+def _varied(records: DataFrame, columns: Sequence[str], field: str, id_col: str) -> DataFrame:
+    """(code, check, id, value) of the records whose other fields occur with another text of ``field`` too."""
+    others = [F.col(c) for c in columns if c != field]
+    rows = records.select(F.xxhash64(F.lit(0), *others).alias("code"), F.xxhash64(F.lit(1), *others).alias("check"),
+                          F.col(id_col).alias("id"), F.col(field).alias("value"))
+    same = Window.partitionBy(*_GROUP)
+    return (rows.withColumn("low", F.min("value").over(same)).withColumn("high", F.max("value").over(same))
+            .filter("low < high").select(*_GROUP, "id", "value").distinct())
 
 
 def misspelt_links(records: DataFrame, columns: Sequence[str], id_col: str = "uid") -> DataFrame:
@@ -40,18 +55,16 @@ def misspelt_links(records: DataFrame, columns: Sequence[str], id_col: str = "ui
 
     Records with a null in any of the columns take no part.
     """
-    filled = records.select(F.col(id_col).alias("id"), *columns).dropna(subset=list(columns)).distinct()
-    each = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), _others(columns, c).alias("rest"), F.col(c).alias("value"))
-                               for c in columns]))
-    rows = filled.select("id", each.alias("r")).select("id", "r.*")
-    # Most records share their other fields with nobody; a hash and two texts of each group tell which do.
-    coded = rows.withColumn("code", F.xxhash64("field", "rest"))
-    varied = coded.groupBy("code").agg(F.min("value").alias("low"), F.max("value").alias("high")).filter("low < high")
-    kept = coded.join(varied.select("code"), on="code", how="left_semi").select("id", "field", "rest", "value")
-    pairs = one_edit_pairs(kept.select("field", "rest", "value").distinct())
-    first, second = (kept.select("field", "rest", F.col("id").alias(f"id_{n}"), F.col("value").alias(n)) for n in "ab")
-    links = pairs.join(first, on=["field", "rest", "a"]).join(second, on=["field", "rest", "b"])
+    filled = records.dropna(subset=list(columns))
+
+    def links(field: str) -> DataFrame:
+        kept = materialise(_varied(filled, columns, field, id_col), "varied-records")
+        pairs = materialise(one_edit_pairs(kept.select(*_GROUP, "value").distinct(), _GROUP), "one-edit-pairs")
+        first, second = (kept.select(*_GROUP, F.col("id").alias(f"id_{n}"), F.col("value").alias(n)) for n in "ab")
+        return pairs.join(first, on=[*_GROUP, "a"]).join(second, on=[*_GROUP, "b"]).withColumn("field", F.lit(field))
+
     in_order = F.col("id_a") < F.col("id_b")
-    return links.select(F.least("id_a", "id_b").alias(f"{id_col}_a"), F.greatest("id_a", "id_b").alias(f"{id_col}_b"), "field",
-                        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("value_a"),
-                        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("value_b"))
+    return reduce(DataFrame.unionByName, map(links, columns)).select(
+        F.least("id_a", "id_b").alias(f"{id_col}_a"), F.greatest("id_a", "id_b").alias(f"{id_col}_b"), "field",
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("value_a"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("value_b"))

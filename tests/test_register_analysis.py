@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from popreg.operators import demographics as demo
-from popreg.operators.misspellings import misspelt_links
+from popreg.operators.misspellings import _varied, misspelt_links
 from popreg.operators.trend_breaks import best_cut, trend_segments
 from popreg.plans.sketches import add_deliveries, surnames_so_far
 from popreg.sources.tables import CITIZEN_TEXT_COLUMNS
@@ -40,6 +40,17 @@ def test_misspelt_links_equal_brute_force(spark):
     assert len(got) == len(want) and {tuple(row) for row in got} == want
 
 
+def test_records_are_compared_by_one_narrow_row(spark):
+    columns = ["first", "last", "born"]
+    frame = spark.createDataFrame([(1, "A", "X", "1"), (2, "B", "X", "1"), (3, "A", "Y", "1")],
+                                  "uid long, first string, last string, born string")
+    found = _varied(frame, columns, "first", "uid")
+    assert {(row.id, row.value) for row in found.collect()} == {(1, "A"), (2, "B")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The names and dates that stay the same are hashed before the only shuffle.
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
 def squares(x, y):
     if len(set(x)) < 2:
         return 0.0
