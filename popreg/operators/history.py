@@ -13,11 +13,12 @@ from popreg.sources.tables import CITIZEN_TEXT_COLUMNS
 
 
 def _versions(snapshot: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
-    """(uid, extracted_at, columns): the snapshot row and the winning record of every extract time."""
-    first = snapshot.select("uid", F.lit(None).cast("timestamp").alias("extracted_at"), *columns).distinct()
+    """(uid, extracted_at, columns): the snapshot row and the winning record of every extract time, dealt by uid."""
+    first = snapshot.select("uid", F.lit(None).cast("timestamp").alias("extracted_at"), *columns)
     winner = F.max_by(F.struct(*columns), F.struct("line_no", "file_name")).alias("w")
     later = records.groupBy("uid", "extracted_at").agg(winner).select("uid", "extracted_at", "w.*")
-    return first.unionByName(later)
+    # Copies of snapshot rows go, and versions are put in order, where their person's rows are: whole rows move once.
+    return first.unionByName(later).repartition("uid").distinct()
 
 
 def _by_time() -> Window:

@@ -67,3 +67,9 @@ def test_without_changes_there_are_no_months(tables):
     snapshot, changes = tables
     assert population_balance(snapshot, changes.limit(0)).count() == 0
     assert record_history(snapshot, changes.limit(0)).count() == 3
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    versions = record_history(spark.createDataFrame([], SNAPSHOT), spark.createDataFrame([], RECORDS))
+    # One shuffle for the winners among the change records, one for all versions.
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
