@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from popreg.session import setting
+
+
+def adaptive(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark fit shuffles to the size of a micro-batch; a stream's session has that switched off."""
+    return setting(spark, "spark.sql.adaptive.enabled", "true")
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Replace the output of micro-batch ``batch_id`` under ``table_dir``."""

@@ -27,7 +27,7 @@ from popreg.operators.deltas import winning_changes
 from popreg.sources import deltas as src
 from popreg.sources.tables import CITIZEN_COLUMNS, CITIZEN_TEXT_COLUMNS
 from popreg.sources.versions import VersionedTable
-from popreg.streaming.batches import last_batch, read_batches, write_batch
+from popreg.streaming.batches import adaptive, last_batch, read_batches, write_batch
 
 _KEY = ["extracted_at", "line_no", "file_name"]
 CHANGE_SCHEMA = T.StructType(
@@ -99,11 +99,12 @@ class RegisterChangeStream:
         return self.register.read().select(*CITIZEN_COLUMNS)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = src.classify_lines(batch).persist()
-        write_batch(src.quarantine(classified), f"{self.work_dir}/quarantine", batch_id)
-        winners = winning_changes(src.records(classified), [*CITIZEN_TEXT_COLUMNS, *_KEY])
-        write_batch(winners.select(*CHANGE_SCHEMA.names), f"{self.work_dir}/changes", batch_id)
-        classified.unpersist()
+        with adaptive(batch.sparkSession):
+            classified = src.classify_lines(batch).persist()
+            write_batch(src.quarantine(classified), f"{self.work_dir}/quarantine", batch_id)
+            winners = winning_changes(src.records(classified), [*CITIZEN_TEXT_COLUMNS, *_KEY])
+            write_batch(winners.select(*CHANGE_SCHEMA.names), f"{self.work_dir}/changes", batch_id)
+            classified.unpersist()
 
     def start(self, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
         lines = (self.spark.readStream.schema(src.RAW_DELTA_SCHEMA)
