@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from popreg.operators.ranking import exclusive_prefix
-from popreg.streaming.batches import read_batches, write_batch
+from popreg.session import discard, materialise
+from popreg.streaming.batches import adaptive, read_batches, write_batch
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -136,10 +137,11 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
         progress = read_batches(spark, f"{work_dir}/progress", _PROGRESS_SCHEMA, before=batch_id)
         newest, greatest, before = progress.agg(
             F.max("newest_logged"), F.max("greatest"), F.max("greatest_before")).first()
-        rows = batch.distinct().persist()
+        rows = materialise(batch.distinct(), "arrived-runs")
         marked = _running_max_before(rows, newest, greatest, before)
         late = F.col("started_at") < F.col("threshold") - F.expr(f"INTERVAL {LATENESS}")
-        marked = marked.withColumn("late", F.coalesce(late, F.lit(False))).persist()
+        marked = marked.withColumn("late", F.coalesce(late, F.lit(False)))
+        marked = materialise(marked, "marked-runs")
         kept = marked.filter(~F.col("late")).select(
             "run_id", "device", F.date_trunc("hour", "started_at").alias("window_start"), "real_s",
             F.to_date("started_at").alias("window_day"))
@@ -169,10 +171,13 @@ def start_hourly_stats(spark: SparkSession, run_dir: str, work_dir: str, files_p
                                    & (F.col("window_start") + F.expr("INTERVAL 1 hour") > old_wm))
             write_batch(_window_stats(done), f"{work_dir}/final", batch_id)
         write_batch(progress_row, f"{work_dir}/progress", batch_id)
-        rows.unpersist()
-        marked.unpersist()
+        discard(rows, marked)
 
-    writer = (_source(spark, run_dir, files_per_batch).writeStream.foreachBatch(process)
+    def process_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with adaptive(batch.sparkSession):
+            process(batch, batch_id)
+
+    writer = (_source(spark, run_dir, files_per_batch).writeStream.foreachBatch(process_adaptively)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     return _trigger(writer, available_now).start()
 
