@@ -147,3 +147,24 @@ def test_log_stream_parses_each_file_once(spark, tmp_path):
     logs_stream.start(spark, str(incoming) + "/*", str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
     rows = sorted((r["log_file"], r["seconds"]) for r in logs_stream.read_parsed(spark, str(tmp_path / "out")).collect())
     assert rows == [("log0.txt", 1.5), ("log1.txt", 1.5), ("log2.txt", 1.5)]
+
+
+def test_many_small_logs_are_one_batch(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for i in range(40):
+        (tmp_path / "logs" / f"{i}.txt").write_text("CPU Vector Length: 10 Sum: 5\n\nreal\t0m1.500s\n", encoding="utf-8")
+    query = logs_stream.start(spark, str(tmp_path / "logs"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [40]
+    assert logs_stream.read_parsed(spark, str(tmp_path / "out")).count() == 40
+
+
+def test_micro_batches_fit_shuffles_to_their_size(spark, tmp_path, monkeypatch):
+    seen = []
+    write = runs_stream.write_batch
+    monkeypatch.setattr(runs_stream, "write_batch", lambda df, *args, **more: (
+        seen.append(df.sparkSession.conf.get("spark.sql.adaptive.enabled")), write(df, *args, **more)))
+    t = dt.datetime(2021, 5, 1)
+    _drop(spark, [_run(1, "CPU", t, t, 1.0)], RUN_SCHEMA, str(tmp_path / "runs" / "b0"), 0)
+    runs_stream.start_hourly_stats(spark, str(tmp_path / "runs") + "/*", str(tmp_path / "work")).awaitTermination()
+    assert seen and set(seen) == {"true"}
