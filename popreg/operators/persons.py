@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popreg.functions import birth, keys
+from popreg.session import materialise
+
+#: Repeated uids that are sent to every task; with more, all rows are shuffled.
+BROADCAST_UIDS = 1_000_000
 
 
 def distinct_persons(citizens: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -33,6 +37,21 @@ def distinct_persons(citizens: DataFrame, columns: Iterable[str] | None = None)
     return citizens.select(*cols).distinct()
 
 
+def without_copies(citizens: DataFrame) -> DataFrame:
+    """The whole rows of ``citizens``, exact copies once.
+
+    Equals ``citizens.distinct()``, but repeated uids are found on the uid column
+    alone, and only their rows are shuffled and compared at full width.
+    """
+    repeated = materialise(citizens.groupBy(F.col("uid").alias("__uid")).agg(F.count(F.lit(1)).alias("__n"))
+                           .filter("__n > 1").select("__uid"), "repeated-uids")
+    if repeated.count() > BROADCAST_UIDS:
+        return citizens.distinct()
+    same = F.col("uid").eqNullSafe(F.col("__uid"))
+    copied = citizens.join(F.broadcast(repeated), same, "left_semi").distinct()
+    return citizens.join(F.broadcast(repeated), same, "left_anti").unionByName(copied)
+
+
 def with_birth_fields(df: DataFrame, birth_date: str = "birth_date",
                       as_of: int = birth.AS_OF_YEAR) -> DataFrame:
     """Add ``birth_month`` (token as written), ``birth_year`` (int) and ``age`` (int)."""

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from popreg.operators.deltas import winning_changes
+from popreg.operators.persons import without_copies
 from popreg.sources import deltas as src
 from popreg.sources.tables import CITIZEN_COLUMNS, CITIZEN_TEXT_COLUMNS
 from popreg.sources.versions import VersionedTable
@@ -70,7 +71,7 @@ class RegisterChangeStream:
         record = self.register.latest()
         if record is not None:
             return self.register.read(), record["last_batch"]
-        first = self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS).distinct()
+        first = without_copies(self.spark.read.parquet(self.snapshot_path).select(*CITIZEN_COLUMNS))
         return first.select("*", *[F.lit(None).cast(CHANGE_SCHEMA[c].dataType).alias(c) for c in _KEY]), -1
 
     def _merged(self, through: int | None = None) -> DataFrame:

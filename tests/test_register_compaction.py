@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from popreg.operators import persons
 from popreg.sources import deltas as src
 from popreg.streaming.register_deltas import RegisterChangeStream
 from tests.test_streaming import SCHEMA, _drop, _line, _person
@@ -83,3 +84,20 @@ def test_micro_batches_do_not_read_the_register(job, monkeypatch):
     monkeypatch.setattr(RegisterChangeStream, "_base", lambda self: pytest.fail("a batch read the register"))
     job.deliver(0)
     job.deliver(1)
+
+
+def test_only_rows_of_repeated_persons_are_compared_whole(job, monkeypatch):
+    frame = type(job.spark.range(1))
+    compared, distinct = [], frame.distinct
+    with monkeypatch.context() as patched:
+        patched.setattr(frame, "distinct", lambda df: compared.append(df.count()) or distinct(df))
+        assert [r[0] for r in rows(job.compact())] == [1, 2, 3]
+    assert compared == [2]  # of four rows, both copies of uid 1
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_copies_are_removed_as_by_distinct(spark, monkeypatch, most):
+    monkeypatch.setattr(persons, "BROADCAST_UIDS", most)
+    people = spark.createDataFrame([(1, "A"), (1, "A"), (1, None), (2, "B"), (None, "C"), (None, "C"), (None, "D")],
+                                   "uid long, last_name string")
+    assert sorted(map(str, persons.without_copies(people).collect())) == sorted(map(str, people.distinct().collect()))
