@@ -132,6 +132,20 @@ def test_components_among_many_lines_of_one_form_equal_brute_force(spark):
     assert {r.id: r.component for r in found} == {i: x for i, x in enumerate(root) if i != x}
 
 
+def test_lines_that_share_only_a_passage_are_not_compared_whole(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    lines = [f"{words(10, 40)} {words(100 + i, 10)}" for i in range(150)]
+    numbered = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert line_dedup.links(numbered).count() == 0
+    assert sum(compared) < 5 * len(lines)
+
+
 def test_many_variants_of_one_line_are_one_component(spark):
     line = words(7, 60)
     docs = frame(spark, [(i, f"{line} {i}") for i in range(200)])
