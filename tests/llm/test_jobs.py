@@ -7,9 +7,12 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from popreg.llm import language, main_text, queries, secrets, sharding
+from popreg.session import materialise
 from tests.llm.test_text_operators import words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -128,3 +131,15 @@ def test_work_grows_with_the_length_of_a_text():
     found = main_text.blocks("<div class='a b'>text" * 20_000 + "</ul>" * 20_000 + "</div>" * 20_001 + "<p>end")
     assert len(found) == 20_001 and found[0].inside.above == found[-2].inside.above == {"above div", "named a", "named b"}
     assert found[-1].inside.above == {"above p"}
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 9_000, 1, 1).select(F.repeat(F.lit("x"), 2_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = [r.size for r in materialise(texts.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) >= 18_000_000 and max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
